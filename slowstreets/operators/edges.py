@@ -52,7 +52,7 @@ def explode_edges(df: DataFrame, keys: list[str], with_mercator: bool = False) -
 
     Columns: keys, part, k, x0, y0, x1, y1 (metres), len, m0 (metres along the whole feature
     at the edge start; parts follow one another), and with_mercator the same ends in
-    EPSG:3857 as X0, Y0, X1, Y1."""
+    EPSG:3857 as mx0, my0, mx1, my1."""
     cum = (
         "CASE WHEN size(p) < 2 THEN array(0D) ELSE aggregate(sequence(1, size(p) - 1), array(0D), "
         "(acc, i) -> concat(acc, array(element_at(acc, -1) + hypot(p[i].x - p[i - 1].x, p[i].y - p[i - 1].y)))) END"
@@ -63,8 +63,8 @@ def explode_edges(df: DataFrame, keys: list[str], with_mercator: bool = False) -
     parts = F.expr(f"explode(transform(sequence(0, size(g) - 1), i -> named_struct('part', i, 'u', g[i], 'c', _cum[i], 'start', _pstart[i]{merc})))")
     df = df.filter(F.size("mp") > 0).select(*keys, parts.alias("_p"))
     mfields = (
-        ", 'X0', _p.mp[k].x, 'Y0', _p.mp[k].y, 'X1', _p.mp[least(k + 1, size(_p.u) - 1)].x, "
-        "'Y1', _p.mp[least(k + 1, size(_p.u) - 1)].y" if with_mercator else ""
+        ", 'mx0', _p.mp[k].x, 'my0', _p.mp[k].y, 'mx1', _p.mp[least(k + 1, size(_p.u) - 1)].x, "
+        "'my1', _p.mp[least(k + 1, size(_p.u) - 1)].y" if with_mercator else ""
     )
     edges = F.expr(
         "explode(transform(sequence(0, greatest(size(_p.u) - 2, 0)), k -> named_struct("

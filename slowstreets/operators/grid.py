@@ -25,10 +25,12 @@ def with_cells(df: DataFrame, box: tuple[str, str, str, str], cell: float) -> Da
 
 
 def box_join(left: DataFrame, right: DataFrame, lbox: tuple[str, str, str, str], rbox: tuple[str, str, str, str],
-             cell: float, extra: Column | None = None) -> DataFrame:
+             cell: float, extra: Column | None = None, on: list[tuple[str, str]] | None = None) -> DataFrame:
     """All (left, right) row pairs whose boxes overlap, touching included, each pair once.
 
-    Box column names must differ between the sides; the cell columns are dropped."""
+    ``on`` adds equality keys (left column, right column) to the cell key, which keeps a
+    join restricted to, say, equal names selective. Box column names must differ between
+    the sides; the cell columns are dropped."""
     l = with_cells(left, lbox, cell)
     r = with_cells(right, rbox, cell).withColumnRenamed("cx", "_rcx").withColumnRenamed("cy", "_rcy")
     lx0, ly0, lx1, ly1 = (F.col(c) for c in lbox)
@@ -36,6 +38,8 @@ def box_join(left: DataFrame, right: DataFrame, lbox: tuple[str, str, str, str],
     overlap = (lx0 <= rx1) & (rx0 <= lx1) & (ly0 <= ry1) & (ry0 <= ly1)
     ref = (_cell(F.greatest(lx0, rx0), cell) == F.col("cx")) & (_cell(F.greatest(ly0, ry0), cell) == F.col("cy"))
     cond = (F.col("cx") == F.col("_rcx")) & (F.col("cy") == F.col("_rcy")) & overlap & ref
+    for lc, rc in on or []:
+        cond = cond & (F.col(lc) == F.col(rc))
     if extra is not None:
         cond = cond & extra
     return l.join(r, cond, "inner").drop("cx", "cy", "_rcx", "_rcy")

@@ -20,15 +20,17 @@ from . import intervals as I
 from .grid import box_join
 
 ROAD_KEYS = ["road_fid", "road_osm_id", "road_name"]
+EDGE_KEYS = ROAD_KEYS + ["road_highway"]
 TRIGGER_KEYS = ["trigger_layer", "trigger_fid", "type", "radius_m"]
 PAIR_KEYS = ["road_fid", "trigger_layer", "trigger_fid", "type"]
 
 
 def road_edges(roads: DataFrame, lon0: float, with_mercator: bool = False) -> DataFrame:
-    """Metric edges of roads keyed by road_fid, road_osm_id, road_name."""
+    """Metric edges of roads keyed by road_fid, road_osm_id, road_name, road_highway."""
     r = E.with_metric(roads.select(F.col("fid").alias("road_fid"), F.col("osm_id").alias("road_osm_id"),
-                                   F.col("name").alias("road_name"), "way"), lon0=lon0)
-    return E.explode_edges(r, ROAD_KEYS, with_mercator=with_mercator)
+                                   F.col("name").alias("road_name"), F.col("highway").alias("road_highway"), "way"),
+                      lon0=lon0)
+    return E.explode_edges(r, EDGE_KEYS, with_mercator=with_mercator)
 
 
 def trigger_features(triggers: DataFrame, lon0: float) -> DataFrame:
@@ -37,7 +39,8 @@ def trigger_features(triggers: DataFrame, lon0: float) -> DataFrame:
     return E.with_metric(t, lon0=lon0)
 
 
-def contacts(roads: DataFrame, triggers: DataFrame, lon0: float, cell: float, redges: DataFrame | None = None) -> DataFrame:
+def contacts(roads: DataFrame | None, triggers: DataFrame, lon0: float, cell: float,
+             redges: DataFrame | None = None) -> DataFrame:
     """Every (road edge, trigger) contact within the trigger's radius.
 
     Rows: road keys, part, k, m0, len, trigger keys, distance_m, t0, t1 (the parameters of

@@ -9,6 +9,7 @@ gets a fresh private one, so that tests and single-machine runs work unconfigure
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,11 +39,17 @@ def output_root(spark: SparkSession) -> str:
     return f"{base}/published"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage, so a
-    lost executor recomputes from the stored copy rather than from the start."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise a DataFrame as Parquet in the shared checkpoint folder and continue from
+    the stored copy.
+
+    This cuts the lineage, so a lost executor recomputes from the stored table rather than
+    from the start, and later stages get a columnar scan with statistics for adaptive
+    planning (an RDD checkpoint would be read back row by row)."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def publish(df: DataFrame, name: str, *, partition_by=None, sort_within=None) -> DataFrame:
