@@ -21,10 +21,24 @@ _CLEAN = (
 )
 
 
+SCOPE = "scope_dx"
+
+
+def scope_columns(df: DataFrame) -> list[str]:
+    """The optional ``scope_dx`` column: a metric x offset that keeps independent analyses
+    (one per window, say) apart in one pass."""
+    return [SCOPE] if SCOPE in df.columns else []
+
+
 def with_metric(df: DataFrame, geom: str = "way", lon0: float = UTM32_LON0) -> DataFrame:
-    """Add ``mp`` (the cleaned EPSG:3857 parts) and ``g`` (the same parts in EPSG:25832)."""
+    """Add ``mp`` (the cleaned EPSG:3857 parts) and ``g`` (the same parts in EPSG:25832,
+    shifted by ``scope_dx`` when the row has one)."""
     df = df.withColumn("mp", F.expr(_CLEAN.format(parts=f"{geom}.parts")))
-    return df.withColumn("g", parts_to_utm("mp", lon0))
+    # lon0 None: the stored coordinates are already metric
+    df = df.withColumn("g", F.col("mp") if lon0 is None else parts_to_utm("mp", lon0))
+    if SCOPE in df.columns:
+        df = df.withColumn("g", F.expr(f"transform(g, p -> transform(p, v -> named_struct('x', v.x + {SCOPE}, 'y', v.y)))"))
+    return df
 
 
 def with_box(df: DataFrame, parts: str = "g", prefix: str = "b") -> DataFrame:

@@ -28,14 +28,14 @@ PAIR_KEYS = ["road_fid", "trigger_layer", "trigger_fid", "type"]
 def road_edges(roads: DataFrame, lon0: float, with_mercator: bool = False) -> DataFrame:
     """Metric edges of roads keyed by road_fid, road_osm_id, road_name, road_highway."""
     r = E.with_metric(roads.select(F.col("fid").alias("road_fid"), F.col("osm_id").alias("road_osm_id"),
-                                   F.col("name").alias("road_name"), F.col("highway").alias("road_highway"), "way"),
-                      lon0=lon0)
+                                   F.col("name").alias("road_name"), F.col("highway").alias("road_highway"), "way",
+                                   *E.scope_columns(roads)), lon0=lon0)
     return E.explode_edges(r, EDGE_KEYS, with_mercator=with_mercator)
 
 
 def trigger_features(triggers: DataFrame, lon0: float) -> DataFrame:
     t = triggers.select(F.col("layer").alias("trigger_layer"), F.col("fid").alias("trigger_fid"), "type",
-                        "radius_m", "way")
+                        "radius_m", "way", *E.scope_columns(triggers))
     return E.with_metric(t, lon0=lon0)
 
 

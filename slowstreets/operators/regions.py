@@ -22,7 +22,9 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
+from pyspark.sql.functions import pandas_udf
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
@@ -200,3 +202,54 @@ def mask_stretches(redges: DataFrame, caps: DataFrame, closing: float, per_quart
                                            (F.col("m0") + F.col("t1") * F.col("len")).alias("m_to"),
                                            F.lit("cut").alias("kind"))
     return I.sweep(add.unionByName(cut), ["road_fid", "part"], min_length=min_length)
+
+
+def _hull_of_circles(vertices, radius: float, n: int):
+    """Convex hull (counter-clockwise, closed) of circles of ``radius`` around vertices."""
+    import numpy as np
+
+    ang = np.linspace(0.0, 2.0 * np.pi, n, endpoint=False)
+    pts = (np.asarray(vertices, dtype=float)[:, None, :] + radius * np.stack([np.cos(ang), np.sin(ang)], 1)[None]).reshape(-1, 2)
+    pts = np.unique(np.round(pts, 6), axis=0)
+    if len(pts) < 3:
+        return pts
+
+    def half(points):
+        out = []
+        for p in points:
+            while len(out) >= 2 and np.cross(out[-1] - out[-2], p - out[-2]) <= 0:
+                out.pop()
+            out.append(p)
+        return out
+
+    lower, upper = half(pts), half(pts[::-1])
+    ring = np.array(lower[:-1] + upper[:-1])
+    return np.vstack([ring, ring[:1]])
+
+
+def buffer_outlines(triggers: DataFrame, lon0: float, per_quarter: int = 16) -> DataFrame:
+    """Each trigger's protection zone as a polygon in EPSG:25832 with its area.
+
+    The zone is drawn as the convex hull of circles (4 * per_quarter vertices each) around
+    the trigger's vertices, which is exact up to the polygonal circles for points, segments
+    and convex areas. Drawing is a per-row helper on Arrow batches; rows are spread over the
+    cluster like any other column computation."""
+    from . import edges as E
+
+    n = 4 * per_quarter
+
+    @pandas_udf("array<struct<x:double,y:double>>")
+    def draw(parts: pd.Series, radius: pd.Series) -> pd.Series:
+        out = []
+        for ps, r in zip(parts, radius):
+            vs = [(v["x"], v["y"]) for part in ps for v in part]
+            ring = _hull_of_circles(vs, float(r), n) if vs else []
+            out.append([{"x": float(a), "y": float(b)} for a, b in ring])
+        return pd.Series(out)
+
+    t = E.with_metric(triggers.select("layer", "fid", "type", "radius_m", "way"), lon0=lon0)
+    t = t.withColumn("ring", draw(F.col("g"), F.col("radius_m")))
+    zone = F.struct(F.lit("Polygon").alias("kind"), F.lit(25832).alias("srid"), F.array("ring").alias("parts"))
+    area = F.abs(F.expr("aggregate(sequence(0, greatest(size(ring) - 2, 0)), 0D, (a, i) -> a + "
+                        "ring[i].x * ring[least(i + 1, size(ring) - 1)].y - ring[least(i + 1, size(ring) - 1)].x * ring[i].y)")) / 2
+    return t.select("layer", "fid", "type", zone.alias("zone"), area.alias("area_m2"))

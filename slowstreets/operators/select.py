@@ -19,8 +19,9 @@ def tag(key: str) -> Column:
 
 def road_class_filter(lines: DataFrame, classes=R.ROAD_CLASSES) -> DataFrame:
     """Lines of the road classes considered for a lower limit, with their speed tag."""
+    extra = [c for c in ("scope_dx",) if c in lines.columns]
     return lines.filter(F.col("highway").isin(*classes)).select(
-        "fid", "osm_id", "highway", "name", tag("maxspeed").alias("maxspeed"), "way"
+        "fid", "osm_id", "highway", "name", tag("maxspeed").alias("maxspeed"), "way", *extra
     )
 
 
@@ -78,10 +79,11 @@ def _branches(df: DataFrame, layer: str, branches: list[tuple[Column, str, float
                   for cond, t, r in branches]),
         lambda b: F.coalesce(b["m"], F.lit(False)),
     )
+    extra = [c for c in ("scope_dx",) if c in df.columns]
     return (
-        df.select("fid", "osm_id", "way", F.explode(matched).alias("b"))
+        df.select("fid", "osm_id", "way", *extra, F.explode(matched).alias("b"))
         .select(F.lit(layer).alias("layer"), "fid", "osm_id", F.col("b.type").alias("type"),
-                F.col("b.radius_m").alias("radius_m"), "way")
+                F.col("b.radius_m").alias("radius_m"), "way", *extra)
     )
 
 

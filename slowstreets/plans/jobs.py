@@ -7,6 +7,9 @@ table write it below the output folder (see ``sources.store``) and return it rea
 
 from __future__ import annotations
 
+import functools
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,14 @@ from ..operators import select as S
 from ..operators.grid import box_join
 from ..sources import layers as L
 from ..sources import osm as O
+from ..session import tune
 from ..sources import store
+from ..streaming import layers as ST
+from . import analysis as A
+from ..operators import build as B
+from ..operators import regions as RG
+from ..operators import validate as V
+from ..operators import zones as Z
 
 PAIR_COLUMNS = ["road_fid", "road_osm_id", "trigger_layer", "trigger_fid", "type", "radius_m", "distance_m"]
 
@@ -343,3 +353,213 @@ def nodes_to_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, _ = O.load_nodes(spark, _path(data_dir, "osm_nodes"))
     x, y = P.lonlat_to_mercator(F.col("lon"), F.col("lat"))
     return nodes.select("id", x.alias("x"), y.alias("y"))
+
+
+# ---------------------------------------------------------------- layers built from elements
+
+def _current(spark: SparkSession, data_dir: str):
+    nodes, _ = O.load_nodes(spark, _path(data_dir, "osm_nodes"))
+    ways, _ = O.load_ways(spark, _path(data_dir, "osm_ways"))
+    return nodes, ways
+
+
+def promote_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged current nodes with the well-known tags moved to columns."""
+    nodes, _ = O.load_nodes(spark, _path(data_dir, "osm_nodes"))
+    return B.promote_tags(nodes)
+
+
+def node_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The point layer from current nodes with meaningful tags, published."""
+    nodes, _ = O.load_nodes(spark, _path(data_dir, "osm_nodes"))
+    return store.publish(B.node_points(nodes), "node_points")
+
+
+def way_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line layer from current ways that are not areas, with metric length; published."""
+    nodes, ways = _current(spark, data_dir)
+    out = store.publish(B.way_lines(ways, nodes), "way_lines")
+    return out.select("osm_id", "highway", "name", "tags", "n_points", "length_m")
+
+
+def way_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area layer from closed current ways tagged as areas, with metric area; published."""
+    nodes, ways = _current(spark, data_dir)
+    out = store.publish(B.way_polygons(ways, nodes), "way_polygons")
+    return out.select("osm_id", "amenity", "leisure", "building", "name", "tags", "n_points", "area_m2")
+
+
+def route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route relations as multi-part lines of their resolvable way members."""
+    nodes, ways = _current(spark, data_dir)
+    rels, _ = O.load_relations(spark, _path(data_dir, "osm_relations"))
+    return B.route_lines(rels, ways, nodes).select("osm_id", "route", "name", "n_parts", "length_m")
+
+
+def layer_geometry_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored layer rows whose geometry breaks the layer's shape rules, with the first
+    failing rule; the failing rows are also set aside in a quarantine table."""
+    out = None
+    for layer in ("point", "line", "polygon"):
+        v = V.violations(L.read_layer(spark, data_dir, layer), layer)
+        out = v if out is None else out.unionByName(v)
+    return store.publish(out, "layer_quarantine")
+
+
+# ---------------------------------------------------------------- the analysis and its reports
+
+def _analysis(spark: SparkSession, data_dir: str, rules: R.Rules = R.DOCUMENTED):
+    return A.analyse(*_layers(spark, data_dir), rules)
+
+
+def eligible_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole analysis under the documented rules, published as the result table."""
+    return A.publish_result(_analysis(spark, data_dir).result, "eligible_roads")
+
+
+def eligible_roads_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole analysis as the original statement computes it, published."""
+    return A.publish_result(_analysis(spark, data_dir, R.AS_WRITTEN).result, "eligible_roads_as_written")
+
+
+def mask_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every eligible road cut to the gap-closed zone mask, as intervals along the road."""
+    st = _analysis(spark, data_dir).stretches
+    return I.number(st, ["road_fid"]).select("road_fid", "seq", "m_from", "m_to")
+
+
+def candidate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per road cut to the mask: anchored to a segment, near a social or a housing segment."""
+    return _analysis(spark, data_dir).flags.select("road_fid", "near_social", "near_noise", "anchored")
+
+
+DISPLAY = {
+    # category: (label, colour) as the map legend shows them
+    "residential": ("Residential (automatic candidate)", "#1f78b4"),
+    "social": ("Social facilities (school / kindergarten / hospital / playground / crossing)", "#33a02c"),
+    "noise": ("Noise protection (residential buildings)", "#ff7f00"),
+    "gapfill": ("Gap filling (distance < 500 m)", "#6a3d9a"),
+}
+OTHER_COLOUR = "#ef4444"
+
+
+def display_columns(df: DataFrame) -> DataFrame:
+    """Map display name, category, legend label and colour of result rows."""
+    cat = F.coalesce(F.nullif(F.col("category"), F.lit("")), F.lit("unknown"))
+    label, colour = F.when(F.lit(False), F.lit(None)), F.when(F.lit(False), F.lit(None))
+    for k, (lab, col) in DISPLAY.items():
+        label = label.when(cat == k, F.lit(lab))
+        colour = colour.when(cat == k, F.lit(col))
+    return df.select(
+        "id",
+        F.coalesce(F.nullif(F.col("name"), F.lit("")), F.lit("Unnamed road")).alias("display_name"),
+        cat.alias("category"),
+        label.otherwise(cat).alias("label"),
+        colour.otherwise(F.lit(OTHER_COLOUR)).alias("colour"),
+        F.coalesce(F.col("justification"), F.lit("")).alias("justification"),
+    )
+
+
+def display_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map's display name, category label and colour for each result road."""
+    return display_columns(_analysis(spark, data_dir).result)
+
+
+def eligible_length_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible roads and their total eligible length per reason."""
+    res = _analysis(spark, data_dir).result
+    return res.groupBy("justification", "category").agg(F.count(F.lit(1)).alias("roads"),
+                                                        F.sum("length_m").alias("length_m"))
+
+
+def export_result_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result table as GeoJSON features in lon/lat, one per line of text."""
+    res = _analysis(spark, data_dir).result
+    feats = L.geojson_features(res, "id", ["id", "osm_id", "name", "highway", "justification", "category"],
+                               "MultiLineString", "geom.parts")
+    L.write_features(feats, store.table_path(spark, "eligible_roads_geojson"))
+    return feats
+
+
+WINDOW_SHIFT_M = 1.0e7
+
+
+def eligible_roads_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documented analysis run separately for every analysis window, each on the
+    features whose boxes overlap the window (triggers just outside are ignored).
+
+    All windows run in one pass: each window's copy of a feature gets a composite fid and
+    its metric coordinates are shifted far apart per window, so copies in different windows
+    never meet in a spatial join while distances within a window are unchanged."""
+    wf = window_features(spark, data_dir)
+    pts, lns, pls = _layers(spark, data_dir)
+
+    def scoped(df, layer):
+        s = df.join(wf.filter(F.col("layer") == layer).select("window_id", "fid"), "fid")
+        return s.withColumn("fid", F.shiftleft(F.col("window_id").cast("long"), 40) + F.col("fid")).withColumn(
+            "scope_dx", F.col("window_id").cast("double") * F.lit(WINDOW_SHIFT_M)).drop("window_id")
+
+    res = A.analyse(scoped(pts, "point"), scoped(lns, "line"), scoped(pls, "polygon"), R.DOCUMENTED).result
+    res = res.withColumn("window_id", F.shiftright("fid", 40).cast("int")).withColumn(
+        "fid", F.col("fid").bitwiseAND(F.lit((1 << 40) - 1)))
+    from pyspark.sql import Window
+    res = res.withColumn("id", F.row_number().over(Window.partitionBy("window_id").orderBy("osm_id", "fid")).cast("long"))
+    return res.select("window_id", *A.RESULT_COLUMNS)
+
+
+def zone_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible roads grouped into connected protection areas: roads whose grown zones
+    would merge when gaps are closed."""
+    a = _analysis(spark, data_dir)
+    return Z.zone_components(a.segments, a.redges, a.rules)
+
+
+def named_street_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street pieces joined into continuous named streets through shared end points."""
+    return Z.named_street_chains(L.read_layer(spark, data_dir, "line"))
+
+
+def buffer_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trigger's protection zone drawn as a polygon in metric coordinates, with its area."""
+    t = S.distinct_triggers(S.trigger_objects(*_layers(spark, data_dir)))
+    return RG.buffer_outlines(t, 9.0, 16)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    return store.table_path(spark, name), store.table_path(spark, f"{name}_progress")
+
+
+def speed_classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road speed tags classified continuously as line rows arrive."""
+    out, ck = _stream_dirs(spark, "speed_classify_stream")
+    return ST.speed_classify_stream(spark, _path(data_dir, "osm_line"), out, ck)
+
+
+def trigger_objects_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trigger rows emitted continuously as layer rows arrive."""
+    out, ck = _stream_dirs(spark, "trigger_objects_stream")
+    paths = {k: _path(data_dir, v) for k, v in L.LAYERS.items()}
+    return ST.trigger_objects_stream(spark, paths, out, ck)
+
+
+def node_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The point layer kept current while node rows stream in."""
+    out, ck = _stream_dirs(spark, "node_points_stream")
+    return ST.node_points_stream(spark, _path(data_dir, "osm_nodes"), out, ck)
+
+
+def _with_session_settings(fn):
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs):
+        tune(spark)
+        return fn(spark, data_dir, *args, **kwargs)
+    return run
+
+
+# Every public job applies the recommended session settings before planning.
+for _name, _fn in list(globals().items()):
+    if (not _name.startswith("_") and inspect.isfunction(_fn) and _fn.__module__ == __name__
+            and list(inspect.signature(_fn).parameters)[:2] == ["spark", "data_dir"]):
+        globals()[_name] = _with_session_settings(_fn)

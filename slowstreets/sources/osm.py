@@ -74,16 +74,24 @@ def _split(current: DataFrame, bad_reason, payload: list[str]):
     return good, quarantine
 
 
-def load_nodes(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Current visible nodes, and the quarantined ones whose coordinates are unusable."""
-    payload = ["lon", "lat", "tags"]
-    cur = current_state(read_declared(spark, path, NODE_SCHEMA), payload)
-    reason = (
+def node_problem():
+    return (
         F.when(F.col("lon").isNull() | F.col("lat").isNull(), F.lit("missing coordinates"))
         .when((F.col("lon") < -180) | (F.col("lon") > 180), F.lit("longitude out of range"))
         .when((F.col("lat") < -90) | (F.col("lat") > 90), F.lit("latitude out of range"))
     )
-    return _split(cur, reason, payload)
+
+
+def split_live_nodes(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current node rows split into usable visible nodes and quarantined ones."""
+    return _split(current, node_problem(), ["lon", "lat", "tags"])
+
+
+def load_nodes(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Current visible nodes, and the quarantined ones whose coordinates are unusable."""
+    payload = ["lon", "lat", "tags"]
+    cur = current_state(read_declared(spark, path, NODE_SCHEMA), payload)
+    return _split(cur, node_problem(), payload)
 
 
 def load_ways(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
