@@ -204,29 +204,6 @@ def mask_stretches(redges: DataFrame, caps: DataFrame, closing: float, per_quart
     return I.sweep(add.unionByName(cut), ["road_fid", "part"], min_length=min_length)
 
 
-def _hull_of_circles(vertices, radius: float, n: int):
-    """Convex hull (counter-clockwise, closed) of circles of ``radius`` around vertices."""
-    import numpy as np
-
-    ang = np.linspace(0.0, 2.0 * np.pi, n, endpoint=False)
-    pts = (np.asarray(vertices, dtype=float)[:, None, :] + radius * np.stack([np.cos(ang), np.sin(ang)], 1)[None]).reshape(-1, 2)
-    pts = np.unique(np.round(pts, 6), axis=0)
-    if len(pts) < 3:
-        return pts
-
-    def half(points):
-        out = []
-        for p in points:
-            while len(out) >= 2 and np.cross(out[-1] - out[-2], p - out[-2]) <= 0:
-                out.pop()
-            out.append(p)
-        return out
-
-    lower, upper = half(pts), half(pts[::-1])
-    ring = np.array(lower[:-1] + upper[:-1])
-    return np.vstack([ring, ring[:1]])
-
-
 def buffer_outlines(triggers: DataFrame, lon0: float, per_quarter: int = 16) -> DataFrame:
     """Each trigger's protection zone as a polygon in EPSG:25832 with its area.
 
@@ -236,6 +213,27 @@ def buffer_outlines(triggers: DataFrame, lon0: float, per_quarter: int = 16) ->
     cluster like any other column computation."""
     from . import edges as E
 
+    def _hull_of_circles(vertices, radius: float, n: int):
+        """Convex hull (counter-clockwise, closed) of n-gons of ``radius`` around vertices."""
+        ring = [(math.cos(2.0 * math.pi * i / n), math.sin(2.0 * math.pi * i / n)) for i in range(n)]
+        pts = sorted({(round(x + radius * c, 6), round(y + radius * s, 6)) for x, y in vertices for c, s in ring})
+        if len(pts) < 3:
+            return pts
+
+        def turn(o, a, b):
+            return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
+
+        def half(points):
+            out = []
+            for p in points:
+                while len(out) >= 2 and turn(out[-2], out[-1], p) <= 0:
+                    out.pop()
+                out.append(p)
+            return out
+
+        hull = half(pts)[:-1] + half(pts[::-1])[:-1]
+        return hull + hull[:1]
+
     n = 4 * per_quarter
 
     @pandas_udf("array<struct<x:double,y:double>>")
