@@ -112,15 +112,15 @@ def outline_edges(caps: DataFrame, per_quarter: int) -> DataFrame:
     return e.filter((F.col("ax") != F.col("bx")) | (F.col("ay") != F.col("by")))
 
 
-COVER_CELL_M = 100.0
+COVER_CELL_M = 50.0
 COVER_MARGIN_M = 1.0
 
 
 def covered_cells(caps: DataFrame, cell: float = COVER_CELL_M, margin: float = COVER_MARGIN_M) -> DataFrame:
     """Grid cells lying wholly inside some capsule, at least ``margin`` from its rim.
 
-    A capsule is convex, so a cell is inside when its four corners are. Outline edges in
-    such a cell are interior to the union and need no exact test."""
+    A capsule is convex, so a cell is inside when its four corners are. A segment whose
+    every touched cell is covered lies inside the union of capsules and needs no exact test."""
     c = caps.select("x0", "y0", "x1", "y1", "r")
     c = c.withColumn("cx", F.explode(F.sequence(F.floor((F.least("x0", "x1") - F.col("r")) / cell),
                                                 F.floor((F.greatest("x0", "x1") + F.col("r")) / cell))))
@@ -137,17 +137,27 @@ def covered_cells(caps: DataFrame, cell: float = COVER_CELL_M, margin: float = C
     return c.filter(inside).select("cx", "cy").distinct()
 
 
+def drop_covered(df: DataFrame, keys: list[str], seg: tuple[str, str, str, str], covered: DataFrame,
+                 cell: float = COVER_CELL_M) -> DataFrame:
+    """Rows whose segment touches at least one grid cell that is not wholly covered."""
+    ax, ay, bx, by = (F.col(n) for n in seg)
+    x0, x1 = F.floor(F.least(ax, bx) / cell), F.floor(F.greatest(ax, bx) / cell)
+    y0, y1 = F.floor(F.least(ay, by) / cell), F.floor(F.greatest(ay, by) / cell)
+    touched = df.select(*keys, ((x1 - x0 + 1) * (y1 - y0 + 1)).alias("_n"),
+                        F.explode(F.sequence(x0, x1)).alias("cx"), y0.alias("_y0"), y1.alias("_y1"))
+    touched = touched.withColumn("cy", F.explode(F.sequence("_y0", "_y1")))
+    inside = touched.join(covered, ["cx", "cy"], "left_semi").groupBy(*keys, "_n").agg(F.count(F.lit(1)).alias("_c"))
+    interior = inside.filter(F.col("_c") == F.col("_n")).select(*keys)
+    return df.join(interior, keys, "left_anti")
+
+
 def boundary(caps: DataFrame, per_quarter: int, cell: float) -> DataFrame:
     """Pieces of capsule outlines not strictly inside another capsule: the boundary of the
     union, holes included. Rows: bx0, by0, bx1, by1.
 
     Outline edges that fall in a wholly covered grid cell are dropped by an equi-join on
     the cell first; only edges near the union's rim get exact capsule tests."""
-    oe = outline_edges(caps, per_quarter)
-    ocx, ocy = F.floor(F.col("ax") / COVER_CELL_M), F.floor(F.col("ay") / COVER_CELL_M)
-    one_cell = (ocx == F.floor(F.col("bx") / COVER_CELL_M)) & (ocy == F.floor(F.col("by") / COVER_CELL_M))
-    oe = oe.withColumn("cx", F.when(one_cell, ocx)).withColumn("cy", F.when(one_cell, ocy))
-    oe = oe.join(covered_cells(caps), ["cx", "cy"], "left_anti").drop("cx", "cy")
+    oe = drop_covered(outline_edges(caps, per_quarter), ["cap_id", "j"], ("ax", "ay", "bx", "by"), covered_cells(caps))
     oe = (oe.withColumn("oxmin", F.least("ax", "bx")).withColumn("oymin", F.least("ay", "by"))
           .withColumn("oxmax", F.greatest("ax", "bx")).withColumn("oymax", F.greatest("ay", "by")))
     other = _with_cap_box(caps.select(F.col("cap_id").alias("other_id"), "x0", "y0", "x1", "y1", "r"))
