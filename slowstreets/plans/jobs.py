@@ -398,12 +398,15 @@ def route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_geometry_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored layer rows whose geometry breaks the layer's shape rules, with the first
-    failing rule; the failing rows are also set aside in a quarantine table."""
+    failing rule. The failing rows themselves are set aside in one quarantine table per
+    layer, so the analysis can read only valid rows."""
     out = None
     for layer in ("point", "line", "polygon"):
-        v = V.violations(L.read_layer(spark, data_dir, layer), layer)
+        _, bad = V.split_valid(L.read_layer(spark, data_dir, layer), layer)
+        bad = store.publish(bad, f"{L.LAYERS[layer]}_quarantine")
+        v = bad.select(F.lit(layer).alias("layer"), "fid", "problem")
         out = v if out is None else out.unionByName(v)
-    return store.publish(out, "layer_quarantine")
+    return out
 
 
 # ---------------------------------------------------------------- the analysis and its reports
