@@ -84,17 +84,18 @@ def mercator_to_utm(x: Column, y: Column, lon0: float = UTM32_LON0) -> tuple[Col
     return lonlat_to_utm(lon, lat, lon0)
 
 
-def _sql_mercator_to_utm(xe: str, ye: str, lon0: float = UTM32_LON0) -> tuple[str, str]:
+def sql_mercator_to_utm(xe: str, ye: str, lon0: float = UTM32_LON0, double: str = "D") -> tuple[str, str]:
     """The same conversion as SQL text, for use inside higher-order functions over vertex
-    arrays, where Python column objects cannot reach the lambda variables."""
+    arrays, where Python column objects cannot reach the lambda variables. ``double`` is
+    the suffix that marks a double literal in the SQL dialect (empty for DuckDB)."""
     r = MERCATOR_RADIUS
     lon = f"degrees(({xe}) / {r!r})"
-    lat = f"degrees(2.0D * atan(exp(({ye}) / {r!r})) - {math.pi / 2.0!r})"
+    lat = f"degrees(2.0{double} * atan(exp(({ye}) / {r!r})) - {math.pi / 2.0!r})"
     phi = f"radians({lat})"
     lam = f"radians({lon} - {lon0!r})"
     t = f"sinh(atanh(sin({phi})) - {_ECC!r} * atanh({_ECC!r} * sin({phi})))"
     xi = f"atan2({t}, cos({lam}))"
-    eta = f"atanh(sin({lam}) / sqrt(1.0D + pow({t}, 2)))"
+    eta = f"atanh(sin({lam}) / sqrt(1.0{double} + pow({t}, 2)))"
     east = [eta]
     north = [xi]
     for j, a_j in enumerate(_ALPHA, start=1):
@@ -109,7 +110,7 @@ def _sql_mercator_to_utm(xe: str, ye: str, lon0: float = UTM32_LON0) -> tuple[st
 def parts_to_utm(parts: str, lon0: float = UTM32_LON0) -> Column:
     """Project a geometry's parts (array of arrays of struct<x, y> in EPSG:3857) to UTM,
     keeping the nesting. Evaluated per row, so no shuffle is needed to keep vertex order."""
-    e, n = _sql_mercator_to_utm("v.x", "v.y", lon0)
+    e, n = sql_mercator_to_utm("v.x", "v.y", lon0)
     return F.expr(f"transform({parts}, p -> transform(p, v -> named_struct('x', {e}, 'y', {n})))")
 
 

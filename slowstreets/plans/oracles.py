@@ -140,3 +140,91 @@ ORACLES = {
     "load_relations": LOAD_RELATIONS_SQL,
     "missing_way_nodes": MISSING_WAY_NODES_SQL,
 }
+
+
+def _utm(x: str, y: str) -> tuple[str, str]:
+    from ..functions.projection import sql_mercator_to_utm
+
+    return sql_mercator_to_utm(x, y, double="")
+
+
+def _point_segment(px, py, ax, ay, bx, by) -> str:
+    l2 = f"(({bx} - {ax}) * ({bx} - {ax}) + ({by} - {ay}) * ({by} - {ay}))"
+    t = (f"greatest(0.0, least(1.0, CASE WHEN {l2} > 0 THEN (({px} - {ax}) * ({bx} - {ax}) + ({py} - {ay}) * ({by} - {ay}))"
+         f" / {l2} ELSE 0.0 END))")
+    return f"sqrt(pow({ax} + {t} * ({bx} - {ax}) - {px}, 2) + pow({ay} + {t} * ({by} - {ay}) - {py}, 2))"
+
+
+def _cross(ax, ay, bx, by, cx, cy) -> str:
+    return f"(({bx} - {ax}) * ({cy} - {ay}) - ({by} - {ay}) * ({cx} - {ax}))"
+
+
+def _segment_distance() -> str:
+    a, b, c, d = ("e.ax", "e.ay"), ("e.ex", "e.ey"), ("t.ax", "t.ay"), ("t.ex", "t.ey")
+    crossing = (f"({_cross(*a, *b, *c)} * {_cross(*a, *b, *d)} < 0 AND "
+                f"{_cross(*c, *d, *a)} * {_cross(*c, *d, *b)} < 0)")
+    ends = ", ".join([_point_segment(*a, *c, *d), _point_segment(*b, *c, *d), _point_segment(*c, *a, *b),
+                      _point_segment(*d, *a, *b)])
+    return f"CASE WHEN {crossing} THEN 0.0 ELSE least({ends}) END"
+
+
+_VX, _VY = _utm("v.pt.x", "v.pt.y")
+
+_DOCUMENTED_MAIN_ROADS = """
+SELECT fid, osm_id, way FROM osm_line
+WHERE highway IN ('primary', 'secondary', 'tertiary')
+  AND (tags['maxspeed'] IS NULL
+       OR (regexp_full_match(tags['maxspeed'], '[0-9]+(\\.[0-9]+)?') AND CAST(tags['maxspeed'] AS DOUBLE) > 30)
+       OR (NOT regexp_full_match(tags['maxspeed'], '[0-9]+(\\.[0-9]+)?')
+           AND tags['maxspeed'] NOT IN ('DE:zone:30', 'DE:zone:20', 'walk', 'DE:living_street')))
+"""
+
+_AS_WRITTEN_ROADS = """
+SELECT fid, osm_id, way FROM osm_line
+WHERE highway IN ('residential', 'primary', 'secondary', 'tertiary')
+  AND tags['maxspeed'] IS NOT NULL AND tags['maxspeed'] NOT IN ('30', 'DE:zone:30')
+"""
+
+
+def _proximity_sql(roads: str) -> str:
+    """Brute force: every road edge against every trigger edge near it, plus the even-odd
+    test of each road part's first vertex against polygon triggers."""
+    return f"""
+WITH roads AS ({roads}),
+trig AS (SELECT DISTINCT layer, fid, type, radius_m FROM ({TRIGGER_OBJECTS_SQL}) x),
+geo AS (SELECT 'point' AS layer, fid, way FROM osm_point UNION ALL SELECT 'line', fid, way FROM osm_line
+        UNION ALL SELECT 'polygon', fid, way FROM osm_polygon),
+rv AS (SELECT r.fid, r.osm_id, p.pi, v.vi, {_VX} AS x, {_VY} AS y
+       FROM roads r, unnest(r.way.parts) WITH ORDINALITY AS p(part, pi), unnest(p.part) WITH ORDINALITY AS v(pt, vi)),
+tv AS (SELECT t.layer, t.fid, t.type, t.radius_m, p.pi, v.vi, {_VX} AS x, {_VY} AS y
+       FROM trig t JOIN geo g USING (layer, fid), unnest(g.way.parts) WITH ORDINALITY AS p(part, pi),
+            unnest(p.part) WITH ORDINALITY AS v(pt, vi)),
+re AS (SELECT a.fid, a.osm_id, a.x AS ax, a.y AS ay, b.x AS ex, b.y AS ey FROM rv a JOIN rv b
+         ON a.fid = b.fid AND a.pi = b.pi AND b.vi = a.vi + 1
+       UNION ALL SELECT fid, osm_id, x, y, x, y FROM rv),
+te AS (SELECT a.layer, a.fid, a.type, a.radius_m, a.x AS ax, a.y AS ay, b.x AS ex, b.y AS ey FROM tv a JOIN tv b
+         ON a.layer = b.layer AND a.fid = b.fid AND a.type = b.type AND a.pi = b.pi AND b.vi = a.vi + 1
+       UNION ALL SELECT layer, fid, type, radius_m, x, y, x, y FROM tv),
+near AS (SELECT e.fid AS road_fid, e.osm_id AS road_osm_id, t.layer, t.fid AS tfid, t.type, t.radius_m,
+                {_segment_distance()} AS d
+         FROM re e JOIN te t
+           ON least(e.ax, e.ex) <= greatest(t.ax, t.ex) + t.radius_m AND least(t.ax, t.ex) - t.radius_m <= greatest(e.ax, e.ex)
+          AND least(e.ay, e.ey) <= greatest(t.ay, t.ey) + t.radius_m AND least(t.ay, t.ey) - t.radius_m <= greatest(e.ay, e.ey)),
+ring AS (SELECT * FROM te WHERE layer = 'polygon' AND (ax != ex OR ay != ey)),
+inside AS (SELECT v.fid AS road_fid, v.osm_id AS road_osm_id, g.layer, g.fid AS tfid, g.type, g.radius_m, 0.0 AS d
+           FROM rv v JOIN ring g ON (g.ay > v.y) != (g.ey > v.y)
+            AND v.x < (g.ex - g.ax) * (v.y - g.ay) / (g.ey - g.ay) + g.ax
+           WHERE v.vi = 1
+           GROUP BY v.fid, v.osm_id, v.pi, g.layer, g.fid, g.type, g.radius_m HAVING count(*) % 2 = 1)
+SELECT road_fid, road_osm_id, layer AS trigger_layer, tfid AS trigger_fid, type, radius_m, min(d) AS distance_m
+FROM (SELECT * FROM near UNION ALL SELECT * FROM inside) x
+GROUP BY road_fid, road_osm_id, layer, tfid, type, radius_m
+HAVING min(d) <= radius_m
+"""
+
+
+PROXIMITY_PAIRS_SQL = _proximity_sql(_DOCUMENTED_MAIN_ROADS)
+PROXIMITY_PAIRS_AS_WRITTEN_SQL = _proximity_sql(_AS_WRITTEN_ROADS)
+
+ORACLES["proximity_pairs"] = PROXIMITY_PAIRS_SQL
+ORACLES["proximity_pairs_as_written"] = PROXIMITY_PAIRS_AS_WRITTEN_SQL

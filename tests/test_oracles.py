@@ -10,7 +10,7 @@ from slowstreets.plans import oracles
 from .compare import duck, duck_rows, spark_rows
 
 # mercator outputs are large numbers: compare them to the millimetre
-DIGITS = {"analysis_window_box": 3, "nodes_to_mercator": 3}
+DIGITS = {"analysis_window_box": 3, "nodes_to_mercator": 3, "proximity_pairs": 4, "proximity_pairs_as_written": 4}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
