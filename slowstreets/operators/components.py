@@ -35,5 +35,5 @@ def components(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> Data
         changed = new.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -20,7 +20,7 @@ cluster's checkpoint folder, which also bounds recomputation after a lost execut
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,17 +38,61 @@ from ..sources import store
 RESULT_COLUMNS = ["id", "fid", "osm_id", "name", "highway", "justification", "category", "length_m", "geom"]
 
 
-@dataclass
 class Analysis:
-    rules: R.Rules
-    roads: DataFrame
-    redges: DataFrame
-    segments: DataFrame
-    caps: DataFrame
-    stretches: DataFrame
-    kept: DataFrame
-    flags: DataFrame
-    result: DataFrame
+    """The analysis steps as lazily built tables.
+
+    Each table is planned on first use, and those that several later steps read are then
+    stored in the checkpoint folder once, so a job asking only for the trigger segments
+    never computes the mask."""
+
+    def __init__(self, points: DataFrame, lines: DataFrame, polygons: DataFrame, rules: R.Rules,
+                 materialise: bool = True):
+        self.rules = rules
+        self._points, self._lines, self._polygons = points, lines, polygons
+        self._keep = store.checkpoint if materialise else (lambda d, *_: d)
+
+    @cached_property
+    def roads(self) -> DataFrame:
+        return S.candidate_roads(self._lines, self.rules)
+
+    @cached_property
+    def redges(self) -> DataFrame:
+        return self._keep(X.road_edges(self.roads, self.rules.utm_lon0, with_mercator=True), "road-edges")
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        r = self.rules
+        triggers = S.distinct_triggers(S.trigger_objects(self._points, self._lines, self._polygons, r))
+        main_edges = self.redges.filter(F.col("road_highway").isin(*r.pairing_classes))
+        con = X.contacts(None, triggers, r.utm_lon0, r.grid_cell_m, redges=main_edges)
+        return self._keep(X.segments_from_contacts(con), "segments")
+
+    @cached_property
+    def caps(self) -> DataFrame:
+        return self._keep(zone_caps(self.segments, self.redges, self.rules), "zone-capsules")
+
+    @cached_property
+    def stretches(self) -> DataFrame:
+        r = self.rules
+        return self._keep(RG.mask_stretches(self.redges, self.caps, r.closing_m, r.arc_segments, r.grid_cell_m * 2),
+                          "mask-stretches")
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        r = self.rules
+        if r.bridge_gap_m is None:
+            return self.stretches
+        return self._keep(I.merge(self.stretches, ["road_fid", "part"], gap=r.bridge_gap_m, bridge_below=True),
+                          "kept-stretches")
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        flagger = _flags_documented if self.rules.typed_reasons else _flags_as_written
+        return flagger(self.kept, self.segments, self.redges, self.roads, self.rules)
+
+    @cached_property
+    def result(self) -> DataFrame:
+        return _result(self.roads, self.redges, self.kept, self.flags, self.rules)
 
 
 def _sub_edge_boxes(df: DataFrame, pad: float = 0.0, prefix: str = "s") -> DataFrame:
@@ -178,28 +222,9 @@ def stretch_geometry(kept: DataFrame, redges: DataFrame) -> DataFrame:
 
 def analyse(points: DataFrame, lines: DataFrame, polygons: DataFrame, rules: R.Rules = R.DOCUMENTED,
             materialise: bool = True) -> Analysis:
-    """Build the analysis plan. With materialise, tables read by several later steps are
-    checkpointed as they are built."""
-    keep = store.checkpoint if materialise else (lambda d: d)
-    roads = S.candidate_roads(lines, rules)
-    redges = keep(X.road_edges(roads, rules.utm_lon0, with_mercator=True))
-    triggers = S.distinct_triggers(S.trigger_objects(points, lines, polygons, rules))
-    main_edges = redges.filter(F.col("road_highway").isin(*rules.pairing_classes))
-    con = X.contacts(None, triggers, rules.utm_lon0, rules.grid_cell_m, redges=main_edges)
-    segments = keep(X.segments_from_contacts(con))
-    caps = keep(zone_caps(segments, redges, rules))
-    stretches = keep(RG.mask_stretches(redges, caps, rules.closing_m, rules.arc_segments, rules.grid_cell_m * 2))
-    if rules.bridge_gap_m is not None:
-        kept = I.merge(stretches, ["road_fid", "part"], gap=rules.bridge_gap_m, bridge_below=True)
-    else:
-        kept = stretches
-    kept = keep(kept)
-    if rules.typed_reasons:
-        flags = _flags_documented(kept, segments, redges, roads, rules)
-    else:
-        flags = _flags_as_written(kept, segments, redges, roads, rules)
-    result = _result(roads, redges, kept, flags, rules)
-    return Analysis(rules, roads, redges, segments, caps, stretches, kept, flags, result)
+    """The analysis over three layers. With materialise, tables read by several later steps
+    are checkpointed when first built."""
+    return Analysis(points, lines, polygons, rules, materialise)
 
 
 def _reason(rules: R.Rules):
