@@ -42,7 +42,27 @@ def _krueger_constants(f: float, a: float):
     return big_a, alpha, ecc
 
 
+def _krueger_inverse_constants(f: float):
+    """Coefficients of the inverse series: beta (grid to conformal sphere) and delta
+    (conformal to geodetic latitude), to fourth order in n (Karney 2011, eqs. 36 and 26)."""
+    n = f / (2.0 - f)
+    beta = (
+        n / 2.0 - 2.0 * n**2 / 3.0 + 37.0 * n**3 / 96.0 - n**4 / 360.0,
+        n**2 / 48.0 + n**3 / 15.0 - 437.0 * n**4 / 1440.0,
+        17.0 * n**3 / 480.0 - 37.0 * n**4 / 840.0,
+        4397.0 * n**4 / 161280.0,
+    )
+    delta = (
+        2.0 * n - 2.0 * n**2 / 3.0 - 2.0 * n**3 + 116.0 * n**4 / 45.0,
+        7.0 * n**2 / 3.0 - 8.0 * n**3 / 5.0 - 227.0 * n**4 / 45.0,
+        56.0 * n**3 / 15.0 - 136.0 * n**4 / 35.0,
+        4279.0 * n**4 / 630.0,
+    )
+    return beta, delta
+
+
 _BIG_A, _ALPHA, _ECC = _krueger_constants(GRS80_F, GRS80_A)
+_BETA, _DELTA = _krueger_inverse_constants(GRS80_F)
 
 
 def lonlat_to_mercator(lon: Column, lat: Column) -> tuple[Column, Column]:
@@ -78,6 +98,29 @@ def lonlat_to_utm(lon: Column, lat: Column, lon0: float = UTM32_LON0) -> tuple[C
     return F.lit(UTM_FALSE_EASTING) + F.lit(k) * east, F.lit(UTM_FALSE_NORTHING) + F.lit(k) * north
 
 
+def utm_to_lonlat(east: Column, north: Column, lon0: float = UTM32_LON0) -> tuple[Column, Column]:
+    """Transverse Mercator easting/northing on GRS80 back to degrees (inverse Krueger series)."""
+    k = UTM_K0 * _BIG_A
+    xi = (north - F.lit(UTM_FALSE_NORTHING)) / F.lit(k)
+    eta = (east - F.lit(UTM_FALSE_EASTING)) / F.lit(k)
+    xi1, eta1 = xi, eta
+    for j, b_j in enumerate(_BETA, start=1):
+        xi1 = xi1 - F.lit(b_j) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
+        eta1 = eta1 - F.lit(b_j) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
+    chi = F.asin(F.sin(xi1) / F.cosh(eta1))
+    phi = chi
+    for j, d_j in enumerate(_DELTA, start=1):
+        phi = phi + F.lit(d_j) * F.sin(F.lit(2.0 * j) * chi)
+    lam = F.atan2(F.sinh(eta1), F.cos(xi1))
+    return F.degrees(lam) + F.lit(lon0), F.degrees(phi)
+
+
+def utm_to_mercator(east: Column, north: Column, lon0: float = UTM32_LON0) -> tuple[Column, Column]:
+    """UTM metres straight to EPSG:3857 metres."""
+    lon, lat = utm_to_lonlat(east, north, lon0)
+    return lonlat_to_mercator(lon, lat)
+
+
 def mercator_to_utm(x: Column, y: Column, lon0: float = UTM32_LON0) -> tuple[Column, Column]:
     """EPSG:3857 metres straight to UTM metres (the datum of both is taken as the same)."""
     lon, lat = mercator_to_lonlat(x, y)

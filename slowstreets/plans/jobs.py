@@ -10,7 +10,7 @@ from __future__ import annotations
 import functools
 import inspect
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import rules as R
@@ -505,7 +505,6 @@ def eligible_roads_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     res = A.analyse(scoped(pts, "point"), scoped(lns, "line"), scoped(pls, "polygon"), R.DOCUMENTED).result
     res = res.withColumn("window_id", F.shiftright("fid", 40).cast("int")).withColumn(
         "fid", F.col("fid").bitwiseAND(F.lit((1 << 40) - 1)))
-    from pyspark.sql import Window
     res = res.withColumn("id", F.row_number().over(Window.partitionBy("window_id").orderBy("osm_id", "fid")).cast("long"))
     return res.select("window_id", *A.RESULT_COLUMNS)
 

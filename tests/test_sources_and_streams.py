@@ -102,3 +102,16 @@ def test_streams_equal_batch(spark, small_dir):
     nodes, _ = O.load_nodes(spark, os.path.join(small_dir, "osm_nodes.parquet"))
     assert spark_rows(pts.select(*B.node_points(nodes).columns)) == spark_rows(B.node_points(nodes))
     shutil.rmtree(scratch)
+
+
+def test_utm_round_trip(spark, small_dir):
+    pts = spark.read.parquet(os.path.join(small_dir, "osm_point.parquet")).select(
+        F.col("way.parts")[0][0]["x"].alias("x"), F.col("way.parts")[0][0]["y"].alias("y"))
+    e, n = P.mercator_to_utm(F.col("x"), F.col("y"))
+    back = pts.select("x", "y", e.alias("e"), n.alias("n"))
+    bx, by = P.utm_to_mercator(F.col("e"), F.col("n"))
+    worst = back.select(F.max(F.greatest(F.abs(bx - F.col("x")), F.abs(by - F.col("y")))).alias("d")).first().d
+    assert worst < 1e-3
+    lon, lat = P.utm_to_lonlat(F.lit(500000.0), F.lit(5872270.528))
+    r = spark.range(1).select(lon.alias("lon"), lat.alias("lat")).first()
+    assert abs(r.lon - 9.0) < 1e-9 and abs(r.lat - 53.0) < 1e-8
