@@ -396,6 +396,15 @@ def route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.route_lines(rels, ways, nodes).select("osm_id", "route", "name", "n_parts", "length_m")
 
 
+def multipolygon_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area features from multipolygon relations, their member ways stitched into rings
+    with holes, with the metric area; published as a layer."""
+    nodes, ways = _current(spark, data_dir)
+    rels, _ = O.load_relations(spark, _path(data_dir, "osm_relations"))
+    out = store.publish(B.multipolygon_areas(rels, ways, nodes), "multipolygon_areas")
+    return out.select("osm_id", "amenity", "leisure", "building", "name", "tags", "n_outer", "n_inner", "area_m2")
+
+
 def layer_geometry_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored layer rows whose geometry breaks the layer's shape rules, with the first
     failing rule. The failing rows themselves are set aside in one quarantine table per

@@ -115,3 +115,32 @@ def test_utm_round_trip(spark, small_dir):
     lon, lat = P.utm_to_lonlat(F.lit(500000.0), F.lit(5872270.528))
     r = spark.range(1).select(lon.alias("lon"), lat.alias("lat")).first()
     assert abs(r.lon - 9.0) < 1e-9 and abs(r.lat - 53.0) < 1e-8
+
+
+def test_multipolygon_rings_are_stitched(spark):
+    from pyspark.sql import types as T
+    # a 100 m square (in lon/lat near 9 E, 53 N) split over two ways, one reversed, with a closed hole
+    d = 0.0009  # about 100 m of latitude, 60 m of longitude
+    corners = {1: (9.0, 53.0), 2: (9.0 + d, 53.0), 3: (9.0 + d, 53.0 + d), 4: (9.0, 53.0 + d),
+               11: (9.0002, 53.0002), 12: (9.0004, 53.0002), 13: (9.0004, 53.0004)}
+    nodes = spark.createDataFrame([(k, lon, lat) for k, (lon, lat) in corners.items()], "id long, lon double, lat double")
+    ways = spark.createDataFrame([(100, [1, 2, 3]), (101, [1, 4, 3]), (102, [11, 12, 13, 11]), (103, [2, 3])],
+                                 "id long, refs array<long>")
+    member = T.StructType([T.StructField("type", T.StringType()), T.StructField("ref", T.LongType()),
+                           T.StructField("role", T.StringType())])
+    rels = spark.createDataFrame([
+        (7, [("way", 100, "outer"), ("way", 101, " Outer"), ("way", 102, "inner")], {"type": "multipolygon", "amenity": "school"}),
+        (8, [("way", 103, "outer")], {"type": "multipolygon"}),  # never closes
+    ], T.StructType([T.StructField("id", T.LongType()), T.StructField("members", T.ArrayType(member)),
+                     T.StructField("tags", T.MapType(T.StringType(), T.StringType()))]))
+    rows = B.multipolygon_areas(rels, ways, nodes).collect()
+    assert [(r.osm_id, r.amenity, r.n_outer, r.n_inner) for r in rows] == [(-7, "school", 1, 1)]
+    e, n = P.lonlat_to_utm(F.col("lon"), F.col("lat"))
+    utm = {r.id: (r.e, r.n) for r in nodes.select("id", e.alias("e"), n.alias("n")).collect()}
+
+    def ring_area(ids):
+        pts = [utm[i] for i in ids]
+        return abs(sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(pts, pts[1:] + pts[:1]))) / 2
+
+    want = ring_area([1, 2, 3, 4]) - ring_area([11, 12, 13])
+    assert abs(rows[0].area_m2 - want) < 1e-3
