@@ -152,9 +152,25 @@ def sql_mercator_to_utm(xe: str, ye: str, lon0: float = UTM32_LON0, double: str
 
 def parts_to_utm(parts: str, lon0: float = UTM32_LON0) -> Column:
     """Project a geometry's parts (array of arrays of struct<x, y> in EPSG:3857) to UTM,
-    keeping the nesting. Evaluated per row, so no shuffle is needed to keep vertex order."""
-    e, n = sql_mercator_to_utm("v.x", "v.y", lon0)
-    return F.expr(f"transform({parts}, p -> transform(p, v -> named_struct('x', {e}, 'y', {n})))")
+    keeping the nesting. Evaluated per row, so no shuffle is needed to keep vertex order.
+
+    The series is evaluated in stages (each stage a struct of the previous one's results),
+    so every trigonometric term is computed once per vertex."""
+    r = MERCATOR_RADIUS
+    stage1 = (f"named_struct('phi', 2.0D * atan(exp(v.y / {r!r})) - {math.pi / 2.0!r}, "
+              f"'lam', v.x / {r!r} - radians({lon0!r}))")
+    stage2 = (f"named_struct('t', sinh(atanh(sin(a.phi)) - {_ECC!r} * atanh({_ECC!r} * sin(a.phi))), 'lam', a.lam)")
+    stage3 = "named_struct('xi', atan2(b.t, cos(b.lam)), 'eta', atanh(sin(b.lam) / sqrt(1.0D + b.t * b.t)))"
+    east = ["c.eta"] + [f"{a_j!r} * cos({2.0 * j!r} * c.xi) * sinh({2.0 * j!r} * c.eta)"
+                        for j, a_j in enumerate(_ALPHA, start=1)]
+    north = ["c.xi"] + [f"{a_j!r} * sin({2.0 * j!r} * c.xi) * cosh({2.0 * j!r} * c.eta)"
+                        for j, a_j in enumerate(_ALPHA, start=1)]
+    k = UTM_K0 * _BIG_A
+    stage4 = (f"named_struct('x', {UTM_FALSE_EASTING!r} + {k!r} * ({' + '.join(east)}), "
+              f"'y', {UTM_FALSE_NORTHING!r} + {k!r} * ({' + '.join(north)}))")
+    one = (f"transform(transform(transform(transform(p, v -> {stage1}), a -> {stage2}), b -> {stage3}), "
+           f"c -> {stage4})")
+    return F.expr(f"transform({parts}, p -> {one})")
 
 
 def parts_to_lonlat(parts: str) -> Column:
