@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from . import intervals as I
+from ..sources import store
 from .grid import box_join
 
 SEG = ("x0", "y0", "x1", "y1")
@@ -151,13 +152,14 @@ def drop_covered(df: DataFrame, keys: list[str], seg: tuple[str, str, str, str],
     return df.join(interior, keys, "left_anti")
 
 
-def boundary(caps: DataFrame, per_quarter: int, cell: float) -> DataFrame:
+def boundary(caps: DataFrame, per_quarter: int, cell: float, covered: DataFrame | None = None) -> DataFrame:
     """Pieces of capsule outlines not strictly inside another capsule: the boundary of the
     union, holes included. Rows: bx0, by0, bx1, by1.
 
     Outline edges that fall in a wholly covered grid cell are dropped by an equi-join on
     the cell first; only edges near the union's rim get exact capsule tests."""
-    oe = drop_covered(outline_edges(caps, per_quarter), ["cap_id", "j"], ("ax", "ay", "bx", "by"), covered_cells(caps))
+    covered = covered_cells(caps) if covered is None else covered
+    oe = drop_covered(outline_edges(caps, per_quarter), ["cap_id", "j"], ("ax", "ay", "bx", "by"), covered)
     oe = (oe.withColumn("oxmin", F.least("ax", "bx")).withColumn("oymin", F.least("ay", "by"))
           .withColumn("oxmax", F.greatest("ax", "bx")).withColumn("oymax", F.greatest("ay", "by")))
     other = _with_cap_box(caps.select(F.col("cap_id").alias("other_id"), "x0", "y0", "x1", "y1", "r"))
@@ -185,23 +187,32 @@ def boundary(caps: DataFrame, per_quarter: int, cell: float) -> DataFrame:
 
 
 def mask_stretches(redges: DataFrame, caps: DataFrame, closing: float, per_quarter: int, cell: float,
-                   min_length: float = 1e-3) -> DataFrame:
+                   min_length: float = 1e-3, prune: bool = True) -> DataFrame:
     """Maximal intervals (road_fid, part, m_from, m_to) of roads inside the union of
-    ``caps`` shrunk by ``closing``; pieces shorter than ``min_length`` are dropped."""
+    ``caps`` shrunk by ``closing``; pieces shorter than ``min_length`` are dropped.
+
+    With prune, road edges and capsule outline edges lying in grid cells wholly inside one
+    capsule skip the exact tests; the result is the same."""
     re = (redges.withColumn("rxmin", F.least("x0", "x1")).withColumn("rymin", F.least("y0", "y1"))
           .withColumn("rxmax", F.greatest("x0", "x1")).withColumn("rymax", F.greatest("y0", "y1")))
-    re = re.select("road_fid", "part", "m0", "len", *SEG, "rxmin", "rymin", "rxmax", "rymax")
+    re = re.select("road_fid", "part", "k", "m0", "len", *SEG, "rxmin", "rymin", "rxmax", "rymax")
+    covered = store.checkpoint(covered_cells(caps if prune else caps.limit(0)), "covered-cells")
+    # edges lying wholly in covered cells are inside the zones; only the rest needs capsule tests
+    partial = drop_covered(re, ["road_fid", "part", "k"], SEG, covered)
+    whole = re.join(partial.select("road_fid", "part", "k"), ["road_fid", "part", "k"], "left_anti").select(
+        "road_fid", "part", F.col("m0").alias("m_from"), (F.col("m0") + F.col("len")).alias("m_to"),
+        F.lit("add").alias("kind"))
     cb = caps.select(F.col("x0").alias("cx0"), F.col("y0").alias("cy0"), F.col("x1").alias("cx1"),
                      F.col("y1").alias("cy1"), "r")
     cb = (cb.withColumn("cxmin", F.least("cx0", "cx1") - F.col("r")).withColumn("cymin", F.least("cy0", "cy1") - F.col("r"))
           .withColumn("cxmax", F.greatest("cx0", "cx1") + F.col("r")).withColumn("cymax", F.greatest("cy0", "cy1") + F.col("r")))
-    inside = box_join(re, cb, ("rxmin", "rymin", "rxmax", "rymax"), ("cxmin", "cymin", "cxmax", "cymax"), cell)
+    inside = box_join(partial, cb, ("rxmin", "rymin", "rxmax", "rymax"), ("cxmin", "cymin", "cxmax", "cymax"), cell)
     inside = G.with_capsule_interval(inside, SEG, ("cx0", "cy0", "cx1", "cy1"), "r")
     add = G.fence(inside.select("road_fid", "part", "m0", "len", "t0", "t1"), ["t0", "t1"]).filter(
         F.col("t0") <= F.col("t1")).select("road_fid", "part", (F.col("m0") + F.col("t0") * F.col("len")).alias("m_from"),
                                            (F.col("m0") + F.col("t1") * F.col("len")).alias("m_to"),
                                            F.lit("add").alias("kind"))
-    bnd = boundary(caps, per_quarter, cell)
+    bnd = boundary(caps, per_quarter, cell, covered)
     rr = closing + 1e-6
     bb = (bnd.withColumn("bxmin", F.least("bx0", "bx1") - rr).withColumn("bymin", F.least("by0", "by1") - rr)
           .withColumn("bxmax", F.greatest("bx0", "bx1") + rr).withColumn("bymax", F.greatest("by0", "by1") + rr))
@@ -211,7 +222,7 @@ def mask_stretches(redges: DataFrame, caps: DataFrame, closing: float, per_quart
         F.col("t0") <= F.col("t1")).select("road_fid", "part", (F.col("m0") + F.col("t0") * F.col("len")).alias("m_from"),
                                            (F.col("m0") + F.col("t1") * F.col("len")).alias("m_to"),
                                            F.lit("cut").alias("kind"))
-    return I.sweep(add.unionByName(cut), ["road_fid", "part"], min_length=min_length)
+    return I.sweep(add.unionByName(whole).unionByName(cut), ["road_fid", "part"], min_length=min_length)
 
 
 def buffer_outlines(triggers: DataFrame, lon0: float, per_quarter: int = 16) -> DataFrame:
