@@ -60,3 +60,31 @@ def test_zone_components_match_brute_force(spark, data_root):
     want = {n: (min(g), len(g)) for g in groups.values() for n in g}
     got = {row.road_fid: (row.component, row.roads) for row in Z.zone_components(a.segments, a.redges, r).collect()}
     assert got == want
+
+
+def test_named_street_chains_match_brute_force(spark, data_root):
+    lines = L.read_layer(spark, os.path.join(data_root, "odd"), "line")
+    rows = [r for r in lines.collect() if r.highway is not None and r.name is not None]
+    ends = {}
+    for r in rows:
+        parts = r.way.parts
+        for p in ([parts[0][0]] if parts and parts[0] else []) + ([parts[-1][-1]] if parts and parts[-1] else []):
+            ends.setdefault((r.name, p.x, p.y), set()).add(r.fid)
+    parent = {r.fid: r.fid for r in rows}
+
+    def find(n):
+        while parent[n] != n:
+            parent[n] = parent[parent[n]]
+            n = parent[n]
+        return n
+    for fids in ends.values():
+        fids = sorted(fids)
+        for f in fids[1:]:
+            a_, b_ = sorted((find(fids[0]), find(f)))
+            parent[b_] = a_
+    groups = {}
+    for n in parent:
+        groups.setdefault(find(n), []).append(n)
+    want = {n: (min(g), len(g)) for g in groups.values() for n in g}
+    got = {r.fid: (r.chain_id, r.chain_size) for r in Z.named_street_chains(lines).collect()}
+    assert got == want
