@@ -425,13 +425,17 @@ def _analysis(spark: SparkSession, data_dir: str, rules: R.Rules = R.DOCUMENTED)
 
 
 def eligible_roads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole analysis under the documented rules, published as the result table."""
-    return A.publish_result(_analysis(spark, data_dir).result, "eligible_roads")
+    """The whole analysis under the documented rules, published as the result table. The
+    intermediate tables it stored are removed once the result is written."""
+    with store.scratch(spark):
+        return A.publish_result(_analysis(spark, data_dir).result, "eligible_roads")
 
 
 def eligible_roads_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole analysis as the original statement computes it, published."""
-    return A.publish_result(_analysis(spark, data_dir, R.AS_WRITTEN).result, "eligible_roads_as_written")
+    """The whole analysis as the original statement computes it, published; intermediate
+    tables are removed once the result is written."""
+    with store.scratch(spark):
+        return A.publish_result(_analysis(spark, data_dir, R.AS_WRITTEN).result, "eligible_roads_as_written")
 
 
 def mask_stretches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ gets a fresh private one, so that tests and single-machine runs work unconfigure
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 
@@ -39,6 +40,28 @@ def output_root(spark: SparkSession) -> str:
     return f"{base}/published"
 
 
+_SCOPES: list[list[str]] = []
+
+
+@contextlib.contextmanager
+def scratch(spark: SparkSession):
+    """Remove, on leaving, the checkpoint tables written inside the block.
+
+    Use it around work whose outputs are published (and read back from the published
+    table), so nothing returned still reads the removed tables."""
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _SCOPES.remove(made)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+
 def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise a DataFrame as Parquet in the shared checkpoint folder and continue from
     the stored copy.
@@ -49,6 +72,8 @@ def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    for made in _SCOPES:
+        made.append(path)
     return spark.read.parquet(path)
 
 
