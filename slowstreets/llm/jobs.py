@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.store import checkpoint_root
-from . import grammar, ngram_join, packing, sharding
+from . import cover_tree, grammar, ngram_join, packing, phrase_index, quality, sharding, token_counts, toxicity
 
 END_ID = 2
 SEQUENCE_IDS = 1024
@@ -48,3 +48,28 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Put all documents into 24 shards with equal row counts, equal texts together."""
     return sharding.shard_evenly(documents(spark, folder), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of all texts with a model fitted on the labelled ones."""
+    return quality.quality_scores(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the toxicity of all texts with dictionaries trained on the labelled ones."""
+    return toxicity.toxicity_scores(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Find passages of ten words or more that documents share with benchmark items."""
+    return phrase_index.benchmark_overlap(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the tokens of all texts under a unigram model of a public vocabulary."""
+    return token_counts.token_counts(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 highest inner products for every vector whose id is divisible by 20."""
+    return cover_tree.highest_products(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)

@@ -74,10 +74,15 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return data, starts, ends, np.diff(np.searchsorted(starts, edges))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, text after text, and the number of words of each text."""
-    data, starts, ends, counts = word_spans(texts)
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes between each start and end."""
     up, down = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * up[: len(data)], out=total[1:], dtype=np.uint64)
-    return mix((total[ends] - total[starts]) * down[starts]), counts
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, text after text, and the number of words of each text."""
+    data, starts, ends, counts = word_spans(texts)
+    return hash_spans(data, starts, ends), counts
