@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.store import checkpoint_root
-from . import cover_tree, grammar, ngram_join, packing, phrase_index, quality, sharding, token_counts, toxicity
+from . import (cover_tree, grammar, labelled, language_model, ngram_join, packing, phrase_index, quality, sharding,
+               token_counts, toxicity)
 
 END_ID = 2
 SEQUENCE_IDS = 1024
@@ -73,3 +74,9 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Find the 20 highest inner products for every vector whose id is divisible by 20."""
     return cover_tree.highest_products(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all texts with a language model of those outside the held-out fold."""
+    kept_back = labelled.held_out(7, 2)
+    return language_model.language_model_scores(documents(spark, folder), ~kept_back).select("doc_id", kept_back.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -100,11 +100,11 @@ def fit(texts: list[str], y: np.ndarray, cost: float = 1.0, epochs: int = 10) ->
     return QualityModel(weights, logistic(margins(weights, np.concatenate(held), np.array([len(r) for r in held]))[:, None], y[test]))
 
 
-def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], model, name: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch, "text"):
             score = model.score(rows.column("text"))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score, pa.float64())], [*rows.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score, pa.float64())], [*rows.schema.names, name])
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = PER_CLASS) -> QualityModel:
@@ -112,11 +112,11 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class:
     return fit(*sample(docs, labels, label, per_class))
 
 
-def scored(docs: DataFrame, model, keep: list[str]) -> DataFrame:
-    """Columns `keep` (text is one of them) and `score`, from 0 to 1, of every whole text. Null
+def scored(docs: DataFrame, model, keep: list[str], name: str = "score") -> DataFrame:
+    """Columns `keep` (text is one of them) and a score from 0 to 1 of every whole text. Null
     and empty texts get the score of a text without words."""
     rows = docs.select(*keep)
-    return rows.mapInArrow(partial(_score, model=model), ", ".join(f"`{c}` {t}" for c, t in rows.dtypes) + ", score double")
+    return rows.mapInArrow(partial(_score, model=model, name=name), ", ".join(f"`{c}` {t}" for c, t in rows.dtypes) + f", {name} double")
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 3, fold: int = 1) -> DataFrame:
