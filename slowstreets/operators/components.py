@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..sources import store
 
 
-def components(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes``: column ``node``; ``links``: columns ``a``, ``b`` (undirected, ids of nodes).
@@ -23,7 +23,7 @@ def components(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> Data
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = store.checkpoint(both.filter(F.col("a") != F.col("b")).distinct(), "links")
     labels = store.checkpoint(nodes.select("node").distinct().withColumn("label", F.col("node")), "labels")
-    for _ in range(max_rounds):
+    while True:
         via = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy(
             F.col("a").alias("node")).agg(F.min("nl").alias("nl"))
         step = labels.join(via, "node", "left").select(
@@ -36,4 +36,3 @@ def components(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> Data
         labels = new
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -1,9 +1,9 @@
 """Dense row numbers 1..N in a stable order without a single-partition window.
 
-Rows are range-partitioned on the sort key and sorted within partitions; each row's index
-in its partition comes from monotonically_increasing_id, and each partition's offset from
-a running sum over the per-partition counts (one small row per partition, broadcast back).
-The result is independent of the input partitioning because the key order is total.
+Rows are range-partitioned on the sort key, sorted within partitions and stored once, with
+their partition and their place in it. Each partition's offset is a running sum over the
+stored partitions' sizes (one small row per partition). Rows and offsets must come from one
+stored table: range bounds are sampled, so partitioning twice may cut in different places.
 """
 
 from __future__ import annotations
@@ -13,23 +13,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources import store
+
 
 def assign_ids(df: DataFrame, order_by: list[str], name: str = "id", partitions: int | None = None) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    """Add ids 1..N in the order of ``order_by``, whose values identify a row."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = (
         df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
     )
-    ranged = ranged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    stored = store.checkpoint(placed, "numbered")
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (
-        ranged.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
+        stored.join(F.broadcast(offsets), "_pid")
         .withColumn(name, F.col("_off") + F.col("_local") + F.lit(1))
-        .drop("_pid", "_mid", "_local", "_off")
+        .drop("_pid", "_local", "_off")
     )
 
 

@@ -186,8 +186,29 @@ def boundary(caps: DataFrame, per_quarter: int, cell: float, covered: DataFrame
     )
 
 
+#: Shorter stretches count as points and are dropped.
+SHORTEST_M = 1e-3
+
+
+def zone_stretches(redges: DataFrame, caps: DataFrame, closing: float, cell: float) -> DataFrame:
+    """Intervals (road_fid, part, m_from, m_to) of roads inside the zones that ``caps`` were
+    grown from by ``closing``. Zones without an extent of their own give none."""
+    re = (redges.withColumn("rxmin", F.least("x0", "x1")).withColumn("rymin", F.least("y0", "y1"))
+          .withColumn("rxmax", F.greatest("x0", "x1")).withColumn("rymax", F.greatest("y0", "y1")))
+    re = re.select("road_fid", "part", "m0", "len", *SEG, "rxmin", "rymin", "rxmax", "rymax")
+    zones = caps.withColumn("r", F.col("r") - F.lit(closing)).filter("r > 0").select(
+        F.col("x0").alias("cx0"), F.col("y0").alias("cy0"), F.col("x1").alias("cx1"), F.col("y1").alias("cy1"), "r")
+    zones = (zones.withColumn("cxmin", F.least("cx0", "cx1") - F.col("r")).withColumn("cymin", F.least("cy0", "cy1") - F.col("r"))
+             .withColumn("cxmax", F.greatest("cx0", "cx1") + F.col("r")).withColumn("cymax", F.greatest("cy0", "cy1") + F.col("r")))
+    met = box_join(re, zones, ("rxmin", "rymin", "rxmax", "rymax"), ("cxmin", "cymin", "cxmax", "cymax"), cell)
+    met = G.with_capsule_interval(met, SEG, ("cx0", "cy0", "cx1", "cy1"), "r")
+    return G.fence(met.select("road_fid", "part", "m0", "len", "t0", "t1"), ["t0", "t1"]).filter(
+        F.col("t0") <= F.col("t1")).select("road_fid", "part", (F.col("m0") + F.col("t0") * F.col("len")).alias("m_from"),
+                                           (F.col("m0") + F.col("t1") * F.col("len")).alias("m_to"))
+
+
 def mask_stretches(redges: DataFrame, caps: DataFrame, closing: float, per_quarter: int, cell: float,
-                   min_length: float = 1e-3, prune: bool = True) -> DataFrame:
+                   min_length: float = SHORTEST_M, prune: bool = True) -> DataFrame:
     """Maximal intervals (road_fid, part, m_from, m_to) of roads inside the union of
     ``caps`` shrunk by ``closing``; pieces shorter than ``min_length`` are dropped.
 

@@ -31,7 +31,7 @@ def speed_filter_as_written(roads: DataFrame) -> DataFrame:
     return roads.filter(F.col("maxspeed").isNotNull() & ~F.col("maxspeed").isin(*R.AS_WRITTEN_SLOW_TAGS))
 
 
-NUMERIC_SPEED = r"^[0-9]+(\.[0-9]+)?$"
+NUMERIC_SPEED = r"\A[0-9]+(\.[0-9]+)?\z"
 
 
 def speed_classify(roads: DataFrame) -> DataFrame:

@@ -74,8 +74,14 @@ class Analysis:
     @cached_property
     def stretches(self) -> DataFrame:
         r = self.rules
-        return self._keep(RG.mask_stretches(self.redges, self.caps, r.closing_m, r.arc_segments, r.grid_cell_m * 2),
-                          "mask-stretches")
+        shrunk = RG.mask_stretches(self.redges, self.caps, r.closing_m, r.arc_segments, r.grid_cell_m * 2)
+        # Closing gaps never takes away from the zones themselves: residential roads and what
+        # lies in a grown segment stay whole, also where the zones' drawn rim dips inside.
+        own = RG.zone_stretches(self.redges, self.caps, r.closing_m, r.grid_cell_m).unionByName(
+            self.redges.filter(F.col("road_highway") == "residential").select(
+                "road_fid", "part", F.col("m0").alias("m_from"), (F.col("m0") + F.col("len")).alias("m_to")))
+        whole = I.merge(shrunk.unionByName(own), ["road_fid", "part"])
+        return self._keep(whole.filter(F.col("m_to") - F.col("m_from") >= RG.SHORTEST_M), "mask-stretches")
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -263,7 +269,7 @@ def _result(roads: DataFrame, redges: DataFrame, kept: DataFrame, flags: DataFra
 
 
 def publish_result(result: DataFrame, name: str) -> DataFrame:
-    """Replace the stored result table as a whole and verify its key."""
-    out = store.publish(result, name)
-    ID.check_key(out, ["id"])
-    return out
+    """Verify the key of the new result, then replace the stored table as a whole."""
+    new = store.checkpoint(result, "result")
+    ID.check_key(new, ["id"])
+    return store.publish(new, name)

@@ -8,6 +8,7 @@ table write it below the output folder (see ``sources.store``) and return it rea
 from __future__ import annotations
 
 import functools
+import hashlib
 import inspect
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -542,26 +543,29 @@ def buffer_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    return store.table_path(spark, name), store.table_path(spark, f"{name}_progress")
+def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    """Output table and progress of a stream. Each input folder has its own, so one stream
+    never resumes from the progress of another."""
+    own = f"{name}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    return store.table_path(spark, f"{own}/table"), store.table_path(spark, f"{own}/progress")
 
 
 def speed_classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road speed tags classified continuously as line rows arrive."""
-    out, ck = _stream_dirs(spark, "speed_classify_stream")
+    out, ck = _stream_dirs(spark, "speed_classify_stream", data_dir)
     return ST.speed_classify_stream(spark, _path(data_dir, "osm_line"), out, ck)
 
 
 def trigger_objects_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trigger rows emitted continuously as layer rows arrive."""
-    out, ck = _stream_dirs(spark, "trigger_objects_stream")
+    out, ck = _stream_dirs(spark, "trigger_objects_stream", data_dir)
     paths = {k: _path(data_dir, v) for k, v in L.LAYERS.items()}
     return ST.trigger_objects_stream(spark, paths, out, ck)
 
 
 def node_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point layer kept current while node rows stream in."""
-    out, ck = _stream_dirs(spark, "node_points_stream")
+    out, ck = _stream_dirs(spark, "node_points_stream", data_dir)
     return ST.node_points_stream(spark, _path(data_dir, "osm_nodes"), out, ck)
 
 

@@ -9,6 +9,7 @@ gets a fresh private one, so that tests and single-machine runs work unconfigure
 from __future__ import annotations
 
 import contextlib
+import contextvars
 import tempfile
 import uuid
 
@@ -40,7 +41,8 @@ def output_root(spark: SparkSession) -> str:
     return f"{base}/published"
 
 
-_SCOPES: list[list[str]] = []
+#: Scopes open in this thread of work; jobs that run at once don't see each other's.
+_SCOPES: contextvars.ContextVar[tuple[list[str], ...]] = contextvars.ContextVar("scopes", default=())
 
 
 @contextlib.contextmanager
@@ -50,11 +52,11 @@ def scratch(spark: SparkSession):
     Use it around work whose outputs are published (and read back from the published
     table), so nothing returned still reads the removed tables."""
     made: list[str] = []
-    _SCOPES.append(made)
+    token = _SCOPES.set((*_SCOPES.get(), made))
     try:
         yield
     finally:
-        _SCOPES.remove(made)
+        _SCOPES.reset(token)
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in made:
@@ -72,7 +74,7 @@ def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    for made in _SCOPES:
+    for made in _SCOPES.get():
         made.append(path)
     return spark.read.parquet(path)
 
@@ -94,5 +96,16 @@ def publish(df: DataFrame, name: str, *, partition_by=None, sort_within=None) ->
     return spark.read.parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can read."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"

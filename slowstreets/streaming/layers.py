@@ -22,13 +22,11 @@ def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -
 
     A file stream watches a folder; a single file is watched as its folder filtered to
     the file's name."""
-    import os
-
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if not store.is_folder(spark, path):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -70,17 +68,14 @@ def _upsert(batch: DataFrame, table: str, buckets: int) -> None:
     newest = store.checkpoint(newest, "node-batch")
     live, _ = O.split_live_nodes(newest)
     points = B.node_points(live).join(newest.select(F.col("id").alias("osm_id"), "bucket"), "osm_id")
-    try:
-        current = spark.read.parquet(table)
-    except Exception:  # the table does not exist before the first batch
-        current = None
-    if current is not None:
-        touched = newest.select("bucket").distinct()
-        keep = current.join(touched, "bucket", "left_semi").join(
+    # An overwrite only replaces buckets that have rows, so each touched bucket gets a row
+    # without an id; else the last point of a bucket could never be deleted.
+    touched = newest.select("bucket").distinct()
+    merged = points.unionByName(touched, allowMissingColumns=True)
+    if store.exists(spark, table):
+        keep = spark.read.parquet(table).filter("osm_id is not null").join(touched, "bucket", "left_semi").join(
             newest.select(F.col("id").alias("osm_id")), "osm_id", "left_anti")
-        merged = store.checkpoint(keep.unionByName(points.select(*current.columns)), "points-merge")
-    else:
-        merged = points
+        merged = store.checkpoint(keep.unionByName(merged.select(*keep.columns)), "points-merge")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
 
 
@@ -99,4 +94,4 @@ def node_points_stream(spark: SparkSession, nodes_path: str, table: str, checkpo
          .foreachBatch(lambda df, _: _upsert(df, table, buckets)).queryName("node_points")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(table).drop("bucket")
+    return spark.read.parquet(table).filter("osm_id is not null").drop("bucket")

@@ -81,7 +81,8 @@ def test_residential_road(spark):
     assert [(r.justification, r.category) for r in doc] == [("Noise protection", "residential")]
     assert abs(doc[0].length_m - 500.0) < 1e-6
     aw = run(spark, R.AS_WRITTEN, roads).result.collect()
-    assert aw == []
+    assert [(r.justification, r.category) for r in aw] == [("Noise protection", None)]
+    assert abs(aw[0].length_m - 500.0) < 1e-6
 
 
 def test_school_area_and_hole(spark):
