@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import checkpoint
+from .labelled import in_one_task
 from .text import hash_spans, mix, slices, word_spans
 
 #: Words with a class of their own, endings that share one, and the end of a text.
@@ -126,6 +127,13 @@ def train(pairs: np.ndarray, size: int = 24, noise: int = 10, steps: int = 250,
     return (score - np.log(np.exp(score).sum(axis=1, keepdims=True))) / np.log(10)
 
 
+def _train_on(pairs: pa.Table | None) -> np.ndarray:
+    counts = np.zeros(CLASSES * CLASSES)
+    if pairs is not None:
+        counts[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
+    return train(counts.reshape(CLASSES, CLASSES)).astype(np.float32)
+
+
 def _score(batches: Iterator[pa.RecordBatch], common: np.ndarray, table: np.ndarray, listed: np.ndarray, listed_n: np.ndarray, rest: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Sums over each text: what the listed words and all classes give, and the keys of other words."""
     add = lambda values, ends, counts: (t := np.concatenate([[0.0], np.cumsum(values)]))[ends] - t[ends - counts]
@@ -164,10 +172,8 @@ def language_model_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     frequent = top[top["word"] != END_KEY]["word"].to_numpy(np.int64)[:COMMON]
     common = np.sort(frequent)
     top = top.sort_values("word")
-    pairs = learnt.mapInArrow(partial(_count_pairs, common=common), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(CLASSES * CLASSES)
-    counts[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
-    table = train(counts.reshape(CLASSES, CLASSES)).astype(np.float32)
+    pairs = learnt.mapInArrow(partial(_count_pairs, common=common), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    table = in_one_task(pairs, _train_on)
     # Of each ending: counts of its words, one more for each, and one for all unseen words
     rest = np.ones(ENDINGS)
     sums = words.filter(F.col("word") != int(END_KEY)).groupBy(F.col("word").bitwiseAND(ENDINGS - 1).alias("ending")).agg(F.sum(F.col("n") + 1).alias("n")).toPandas()

@@ -94,8 +94,8 @@ def proximity_matches(index: DataFrame, items: DataFrame, window: int, within: i
         "item", "item_id", "first", "rare", "term").distinct()
     wanted = wanted.withColumn("terms", F.count("*").over(Window.partitionBy("item", "first", "rare")))
     postings = index.filter("term is not null").select("doc", "pos", "term")
-    places = postings.join(small(checkpoint(wanted, "wanted")), postings["term"] == F.col("rare")).select(
-        "doc", F.col("pos").alias("center"), "item", "item_id", "first", "terms", wanted["term"],
+    places = postings.withColumnRenamed("term", "rare").join(small(checkpoint(wanted, "wanted")), "rare").select(
+        "doc", F.col("pos").alias("center"), "item", "item_id", "first", "terms", "term",
         F.explode(F.array(*[F.floor(F.col("pos") / within) + k for k in (-1, 0, 1)])).alias("cell"))
     met = places.join(postings.withColumn("cell", F.floor(F.col("pos") / within)), ["doc", "term", "cell"]).filter(F.abs(F.col("pos") - F.col("center")) <= within)
     return met.groupBy("doc", "center", "item", "item_id", "first", "terms").agg(F.count_distinct("term").alias("n")).filter("n = terms").select(

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .labelled import chance, held_out, logistic, sample
+from .labelled import chance, fit_on_sample, held_out, logistic
 from .text import hash_spans, mix, slices, word_spans
 
 FEATURES = 1 << 18
@@ -109,7 +109,7 @@ def _score(batches: Iterator[pa.RecordBatch], model, name: str) -> Iterator[pa.R
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = PER_CLASS) -> QualityModel:
     """Fit on at most `per_class` labelled documents of each class."""
-    return fit(*sample(docs, labels, label, per_class))
+    return fit_on_sample(docs, labels, label, per_class, fit)
 
 
 def scored(docs: DataFrame, model, keep: list[str], name: str = "score") -> DataFrame:

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .labelled import chance, held_out, logistic, sample
+from .labelled import chance, fit_on_sample, held_out, logistic
 from .quality import scored
 
 PER_CLASS = 4000
@@ -119,7 +119,7 @@ def fit(texts: list[str], y: np.ndarray) -> ToxicityModel:
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = PER_CLASS) -> ToxicityModel:
     """Fit on at most `per_class` labelled documents of each class."""
-    return fit(*sample(docs, labels, label, per_class))
+    return fit_on_sample(docs, labels, label, per_class, fit)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> DataFrame:
