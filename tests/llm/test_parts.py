@@ -114,6 +114,15 @@ def test_trie_counts_equal_word_by_word_search():
     assert trie.count(texts) == expected
 
 
+def test_long_words_count_like_short_ones():
+    """Words on both sides of the trie's depth get the same counts by either way."""
+    pieces = {"▁": -1.0, "a": -2.0, "b": -2.0, "ab": -2.5, "▁ab": -3.0, "bab": -3.0, "baba": -5.5}
+    trie = token_counts.UnigramTrie(pieces, -20.0)
+    words = [("ab" * 40 + "é中")[k:][:n] for n in (1, 7, token_counts.TRIE_DEPTH, token_counts.TRIE_DEPTH + 1, 82) for k in (0, 1)]
+    assert trie.count(words) == [(1, trie._count_alone(w)) for w in words]
+    assert trie._terminal_counts(sorted(words)).tolist() == [trie._count_alone(w) for w in sorted(words)]
+
+
 def test_language_model_is_normalised():
     counts = np.zeros((language_model.CLASSES, language_model.CLASSES))
     counts[:50, :50] = np.random.default_rng(0).integers(0, 50, (50, 50))
