@@ -71,15 +71,23 @@ def compress(ids: np.ndarray, rounds: int = 12, least: int = 8) -> tuple[int, np
 
 
 def expand(first: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The ids that a run of symbols stands for."""
-    while (deep := symbols >= first).any():
+    """The ids that a run of symbols stands for. Each distinct symbol is unfolded once."""
+    seen = np.zeros(first + len(rules), bool)
+    seen[symbols] = True
+    ids = np.flatnonzero(seen).astype(np.uint32)
+    owner = np.arange(len(ids))
+    while (deep := ids >= first).any():
         at = np.cumsum(deep + 1) - 1
-        longer = np.empty(len(symbols) + int(deep.sum()), np.uint32)
-        parts = rules[symbols[deep] - first]
-        longer[at[~deep]] = symbols[~deep]
+        longer = np.empty(len(ids) + int(deep.sum()), np.uint32)
+        parts = rules[ids[deep] - first]
+        longer[at[~deep]] = ids[~deep]
         longer[at[deep] - 1], longer[at[deep]] = parts[:, 0], parts[:, 1]
-        symbols = longer
-    return symbols
+        ids, owner = longer, np.repeat(owner, deep + 1)
+    spans = np.bincount(owner)
+    which = (np.cumsum(seen) - 1)[symbols]
+    ends = np.cumsum(spans[which])
+    moved = (np.cumsum(spans) - spans)[which] - ends + spans[which]
+    return ids[np.repeat(moved, spans[which]) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def read_range(block: dict, start: int, length: int) -> np.ndarray:
