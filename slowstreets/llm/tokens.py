@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
-from struct import pack
 
 import numpy as np
 
 #: Pieces whose ids a worker process keeps at most; later ones are encoded each time.
 KEPT_PIECES = 1 << 19
 
+#: Marks that are one unit of the model when they follow a word.
+MARKS = '-.,;:!?|*#$%&()"'
 _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
-_PLAIN_WORD = re.compile(rf"(\n?)([{_LETTERS}]+)([-.,;:!?|*#$%&()\"]*)")
+_PLAIN_WORD = re.compile(rf"(\n?)([{_LETTERS}]+)([{re.escape(MARKS)}]*)")
 
 
 class _Pieces(dict):
@@ -33,19 +35,27 @@ class _Pieces(dict):
         self.space = spell(" a")[:-1]
         self.rest = {"": b"", "\n": encode("\n")}
 
+    def word(self, spelled: str) -> bytes:
+        return array("I", [t.id for t in self.tokenize(spelled)]).tobytes()
+
+    def after(self, marks: str) -> bytes:
+        ids = self.rest.get(marks)
+        if ids is None:
+            ids = self.encode(marks)
+            if len(marks) < 4:
+                self.rest[marks] = ids
+        return ids
+
     def plain(self, line_break: str, word: str, marks: str) -> bytes:
         """A word of common letters is one unit of the model, and so are the marks after it."""
-        after = self.rest.get(marks)
-        if after is None:
-            after = self.encode(marks)
-            if len(marks) < 4:
-                self.rest[marks] = after
         spelled = word if word.isascii() else word.translate(self.letters)
-        ids = [t.id for t in self.tokenize(spelled if line_break else self.space + spelled)]
-        return self.rest[line_break] + pack(f"<{len(ids)}I", *ids) + after
+        return self.rest[line_break] + self.word(spelled if line_break else self.space + spelled) + self.after(marks)
 
     def __missing__(self, piece: str) -> bytes | None:
-        if found := _PLAIN_WORD.fullmatch(piece):
+        bare = piece.rstrip(MARKS)
+        if bare.isascii() and bare.isalpha():  # most pieces: a word, and perhaps marks after it
+            ids = self[bare] + self.after(piece[len(bare) :]) if len(bare) < len(piece) else self.word(self.space + bare)
+        elif found := _PLAIN_WORD.fullmatch(piece):
             ids = self.plain(*found.groups())
         elif re.fullmatch(r"\n?\S+", piece):
             ids = self.encode(piece if piece[0] == "\n" else " " + piece)
