@@ -67,6 +67,20 @@ def test_shards_are_even_and_keep_copies(odd):
     assert sorted(map(len, held.values())) == [4, 4, 4] and all(sorted(s) == list(range(4)) for s in held.values())
 
 
+@pytest.mark.parametrize("copies, singles", [({1600: 1, 2: 1200}, 800), ({700: 1, 150: 4, 5: 220, 2: 1200}, 0)])
+def test_few_groups_of_copies_are_split(spark, copies, singles):
+    texts = [f"{size} copies, text {k}" for size, groups in copies.items() for k in range(groups) for _ in range(size)] + [f"single {k}" for k in range(singles)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    held, sizes = defaultdict(set), Counter()
+    for r in sharding.shard_evenly(rows, 24).collect():
+        held[texts[r.doc_id]].add(r.shard)
+        sizes[r.shard] += 1
+    assert len(sizes) == 24 and max(sizes.values()) - min(sizes.values()) <= 1
+    count, share = Counter(texts), len(texts) // 24
+    assert len(held[texts[0]]) == -(-count[texts[0]] // share)
+    assert sum(len(shards) > 1 for t, shards in held.items() if count[t] <= share) <= 48
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     assert ngram_join.similar_documents(none).count() == 0
