@@ -16,6 +16,8 @@ from slowstreets.sources.store import checkpoint, checkpoint_root
 
 #: Shorter benchmark items occur in ordinary text by chance.
 LEAST_ITEM_WORDS = 5
+#: The first stage numbers the rows in this column; ids of documents may be null or repeated.
+ROW_KEY = "_row_key"
 
 
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,16 +32,27 @@ def _score_name(docs: DataFrame) -> str:
     return name
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with ROW_KEY. Those that don't have it yet are stored with it, so that it stays the same."""
+    return docs if ROW_KEY in docs.columns else checkpoint(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "documents")
+
+
+def _compared(docs: DataFrame) -> DataFrame:
+    """The texts, with the row key in the place of the document's id."""
+    return docs.select(F.col(ROW_KEY).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose doc_id isn't among the rejected ones. The texts are not shuffled unless the list is long."""
-    ids = phrase_index.small(checkpoint(rejected.select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(F.col("rejected_id")), "left_anti")
+    """Documents whose row key isn't among the rejected ones. The texts are not shuffled unless the list is long."""
+    keys = phrase_index.small(checkpoint(rejected.toDF("rejected_key"), "rejected"))
+    return docs.join(keys, docs[ROW_KEY] == keys["rejected_key"], "left_anti")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects, and give the others their row keys."""
     score = _score_name(docs)
     model = quality.train(docs, _labels(spark, folder))
+    docs = docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
     return quality.scored(docs, model, docs.columns, score).filter(F.col(score) >= 0.5).drop(score)
 
 
@@ -52,19 +65,21 @@ def drop_toxic_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group that shares at least 80%
-    of its five-word n-grams. Documents without an id stay; of repeated ids one row stays."""
-    groups = ngram_join.similar_documents(docs, width=5, share=(80, 100))
-    once = checkpoint(groups.groupBy("doc_id").agg(F.min("component_id").alias("kept_id"), F.count("*").alias("rows")), "groups")
-    left = _without(docs, once.filter("kept_id < doc_id"))
-    if once.filter("rows > 1 and doc_id is not null").isEmpty():
-        return left
-    return left.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(left.filter("doc_id is null"))
+    of its five-word n-grams. One without an id is kept if no other of its group has one."""
+    docs = _keyed(docs)
+    groups = ngram_join.similar_documents(_compared(docs), width=5, share=(80, 100)).withColumnRenamed("doc_id", ROW_KEY)
+    groups = checkpoint(groups.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY), "groups")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    kept = groups.groupBy("component_id").agg(F.min(first)[ROW_KEY].alias("kept_key"), F.count("*").alias("rows")).filter("rows > 1")
+    copies = groups.join(phrase_index.small(checkpoint(kept, "kept")), "component_id").filter(F.col(ROW_KEY) != F.col("kept_key"))
+    return _without(docs, copies.select(ROW_KEY))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of ten words, or a whole shorter item, of a benchmark."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet").filter(F.size(phrase_index.words("text")) >= LEAST_ITEM_WORDS)
-    return _without(docs, phrase_index.benchmark_overlap(docs, items).filter("contaminated"))
+    docs = _keyed(docs)
+    return _without(docs, phrase_index.benchmark_overlap(_compared(docs), items).filter("contaminated").select("doc_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -129,3 +129,12 @@ def test_language_model_beats_word_frequencies(spark, data_root):
 def test_pipeline_keeps_odd_rows_in_order(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).filter("n > 1024").isEmpty() and packed.count() > 50
+
+
+def test_stages_tell_rows_apart_without_ids(spark, tmp_path):
+    spark.createDataFrame([(1, LINE)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    other, third = "a b c d e f g h", "i j k l m n o p"
+    docs = spark.createDataFrame([(None, LINE), (None, other), (7, LINE), (7, third), (8, other), (9, None)], "doc_id long, text string")
+    left = lambda stage: Counter(map(tuple, stage(spark, docs, str(tmp_path)).select("doc_id", "text").collect()))
+    assert left(corpus_pipeline.drop_benchmark_text) == Counter([(None, other), (7, third), (8, other), (9, None)])
+    assert left(corpus_pipeline.drop_near_copies) == Counter([(7, LINE), (7, third), (8, other), (9, None)])
