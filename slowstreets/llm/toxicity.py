@@ -5,8 +5,9 @@ window that is compressed with both. Toxic words come out shorter with the toxic
 how many windows gain how much decides, by thresholds calibrated on labelled texts.
 
 Labels stand for whole documents, most of whose words are harmless. So the toxic text to
-train on is what sets toxic documents apart: words with a run of bytes that is many times as
-common among toxic documents as among others.
+train on is what sets toxic documents apart: words that are many times as common among toxic
+documents as among others, and have a run of bytes of which the same is true. Some ordinary
+documents may hold them too, as quotes or by a wrong label.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ RUN_BYTES = 5
 REPEATS = 4
 #: Windows that gain at least so many bytes are counted.
 GAINS = (2, 3, 4, 5)
+#: Toxic words are so many times as common among toxic documents.
+TELLING = 10
 KEPT_WORDS = 1 << 19
 MARKS = ".,;:!?\"'()"
 
@@ -102,14 +105,14 @@ def dictionary(held: Counter, most: int) -> bytes:
 def fit(texts: list[str], y: np.ndarray) -> ToxicityModel:
     """Train the dictionaries and calibrate. If a class has too little text for a dictionary,
     no text counts as toxic."""
-    documents = [set(words_of(t)) - {""} for t in texts]
+    documents = (set(words_of(t)) - {""} for t in texts)  # one at a time, to save memory
     held, common = (Counter(), Counter()), (Counter(), Counter())
     for words, label in zip(documents, y.tolist()):
         held[label].update(words)
         common[label].update(set().union(*map(runs, words)))
     n = np.maximum(np.bincount(y, minlength=2), 1)
-    telling = {r for r, c in common[1].items() if c >= 5 and c * n[0] >= 10 * (common[0][r] + 1) * n[1]}
-    toxic = Counter({w: c for w, c in held[1].items() if not held[0][w] and runs(w) & telling})
+    telling = {r for r, c in common[1].items() if c >= 5 and c * n[0] >= TELLING * (common[0][r] + 1) * n[1]}
+    toxic = Counter({w: c for w, c in held[1].items() if c * n[0] >= TELLING * held[0][w] * n[1] and runs(w) & telling})
     try:
         found = dictionary(toxic, 200), dictionary(held[0], 3)
     except zstandard.ZstdError:

@@ -135,3 +135,16 @@ def test_classifiers_without_both_classes():
         for texts, y in (([], []), (["a b"], [1]), (["a b", ""], [0, 0])):
             score = fit(texts, np.array(y, np.int64)).score(pa.array(ODD, pa.string()))
             assert len(score) == len(ODD) and ((score >= 0) & (score <= 1)).all()
+
+
+def test_toxic_words_may_occur_in_clean_texts():
+    # Made-up words stand for insults and for ordinary text; each insult is quoted in two clean texts
+    draw = np.random.default_rng(0)
+    word = lambda: "".join(draw.choice(list("abcdefghijklmnoprstuvw"), draw.integers(4, 9)))
+    plain, insults = [word() for _ in range(3000)], ["zyxx" + word() for _ in range(10)]
+    clean = [" ".join(draw.choice(plain, 60)) for _ in range(400)]
+    toxic = [" ".join([*draw.choice(plain, 56), *draw.choice(insults, 4)]) for _ in range(400)]
+    quoting = [f"{t} {insults[k % 10]}" for k, t in enumerate(clean[:20])]
+    model = toxicity.fit([*quoting, *clean[20:300], *toxic[:300]], np.repeat([0, 1], 300))
+    assert (model.score(pa.array(toxic[300:])) >= 0.5).mean() > 0.95
+    assert (model.score(pa.array(clean[300:])) < 0.5).mean() > 0.95
