@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slowstreets.llm import jobs, ngram_join, packing, phrase_index, quality, toxicity
 from slowstreets.sources.store import checkpoint, checkpoint_root
 
-#: Shorter benchmark items occur in ordinary text by chance.
+#: Shorter benchmark items occur in ordinary text by chance; they count only as a whole text.
 LEAST_ITEM_WORDS = 5
 #: The first stage numbers the rows in this column; ids of documents may be null or repeated.
 ROW_KEY = "_row_key"
@@ -76,10 +76,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of ten words, or a whole shorter item, of a benchmark."""
-    items = spark.read.parquet(f"{folder}/benchmark.parquet").filter(F.size(phrase_index.words("text")) >= LEAST_ITEM_WORDS)
+    """Drop documents that hold a passage of ten words, or a whole shorter item, of a benchmark.
+    Of items below LEAST_ITEM_WORDS, only documents without any other words are dropped."""
     docs = _keyed(docs)
-    return _without(docs, phrase_index.benchmark_overlap(_compared(docs), items).filter("contaminated").select("doc_id"))
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    is_short = F.size(phrase_index.words("text")) < LEAST_ITEM_WORDS
+    found = phrase_index.benchmark_overlap(_compared(docs), items.filter(~is_short))
+    found = checkpoint(found.filter(F.col("contaminated") | F.col("n_words").between(1, LEAST_ITEM_WORDS - 1)).select("doc_id", "contaminated"), "overlap")
+    whole = lambda texts: texts.withColumn("line", F.array_join(phrase_index.words("text"), " ")).withColumn("line", phrase_index.lowered("line"))
+    lines = whole(items.filter(is_short)).filter("line != ''").select("line").distinct()
+    brief = _compared(docs).join(phrase_index.small(found.filter("not contaminated").select("doc_id")), "doc_id", "left_semi")
+    equal = whole(brief).join(lines, "line", "left_semi").select("doc_id")
+    return _without(docs, found.filter("contaminated").select("doc_id").unionByName(equal))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

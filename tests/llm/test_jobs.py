@@ -138,3 +138,10 @@ def test_stages_tell_rows_apart_without_ids(spark, tmp_path):
     left = lambda stage: Counter(map(tuple, stage(spark, docs, str(tmp_path)).select("doc_id", "text").collect()))
     assert left(corpus_pipeline.drop_benchmark_text) == Counter([(None, other), (7, third), (8, other), (9, None)])
     assert left(corpus_pipeline.drop_near_copies) == Counter([(7, LINE), (7, third), (8, other), (9, None)])
+
+
+def test_short_items_count_as_whole_texts(spark, tmp_path):
+    spark.createDataFrame([(1, "What is it?"), (2, ""), (3, LINE)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["what is IT", "What is it? A bird.", "what is", "", None, LINE]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path)).collect()) == [1, 2, 3, 4]
