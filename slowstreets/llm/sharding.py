@@ -27,8 +27,9 @@ def even_share(total: int, shards: int) -> Column:
     return F.when(F.col("shard") < total % shards, total // shards + 1).otherwise(total // shards)
 
 
-def hashed_bucket(ties: list[str], total: int) -> Column:
-    return F.pmod(F.xxhash64(*ties), F.lit(max(1, total // RANKED_ROWS)))
+def hashed_bucket(total: int) -> Column:
+    """A bucket for `ranked`. Small groups stay whole in it, so that they also leave a shard as a whole."""
+    return F.pmod(F.when(F.col("kind") == 1, F.xxhash64("link")).otherwise(F.xxhash64("node")), F.lit(max(1, total // RANKED_ROWS)))
 
 
 def ranked(rows: DataFrame, by: list[str], first: Column, bucket: Column, ties: list[str], name: str) -> DataFrame:
@@ -129,7 +130,7 @@ def shard_evenly(docs: DataFrame, shards: int, rounds: int = 4) -> DataFrame:
         *rows.columns, F.coalesce("shard", drawn).alias("shard"), F.when(F.col("shard").isNull(), 2).otherwise(1).alias("kind"))
     # Linked documents keep their places first; what exceeds a shard's share fills the gaps of others.
     ties = ["link", "node"]
-    placed = checkpoint(ranked(large.unionByName(others), ["shard"], F.col("kind"), hashed_bucket(ties, total), ties, "slot"), "placed")
+    placed = checkpoint(ranked(large.unionByName(others), ["shard"], F.col("kind"), hashed_bucket(total), ties, "slot"), "placed")
     share = even_share(total, shards)
     stay, leave = placed.filter(F.col("slot") < share), placed.filter(F.col("slot") >= share)
     filled = placed.groupBy("shard").agg(F.count("*").alias("n"))
@@ -138,7 +139,7 @@ def shard_evenly(docs: DataFrame, shards: int, rounds: int = 4) -> DataFrame:
     room = F.greatest(share - F.coalesce("n", F.lit(0)), F.lit(0))
     gaps = all_shards.select("shard", room.alias("room"), F.coalesce("n", F.lit(0)).alias("n")).withColumn(
         "low", F.coalesce(F.sum("room").over(before), F.lit(0))).filter("room > 0").withColumnRenamed("shard", "new_shard")
-    movers = ranked(leave.drop("slot").withColumn("_all", F.lit(0)), ["_all"], F.col("kind"), hashed_bucket(ties, total), ties, "turn")
+    movers = ranked(leave.drop("slot").withColumn("_all", F.lit(0)), ["_all"], F.col("kind"), hashed_bucket(total), ties, "turn")
     fit = (F.col("turn") >= F.col("low")) & (F.col("turn") < F.col("low") + F.col("room"))
     movers = movers.join(F.broadcast(gaps), fit).select(
         "doc_id", "bytes", "text_crc32", F.col("new_shard").alias("shard"), (F.col("n") + F.col("turn") - F.col("low")).alias("slot"))

@@ -67,8 +67,9 @@ def test_shards_are_even_and_keep_copies(odd):
     assert sorted(map(len, held.values())) == [4, 4, 4] and all(sorted(s) == list(range(4)) for s in held.values())
 
 
-@pytest.mark.parametrize("copies, singles", [({1600: 1, 2: 1200}, 800), ({700: 1, 150: 4, 5: 220, 2: 1200}, 0)])
-def test_few_groups_of_copies_are_split(spark, copies, singles):
+@pytest.mark.parametrize("copies, singles, ranked_rows", [({1600: 1, 2: 1200}, 800, 1 << 20), ({700: 1, 150: 4, 5: 220, 2: 1200}, 0, 1 << 20), ({700: 1, 8: 600}, 0, 50)])
+def test_few_groups_of_copies_are_split(spark, monkeypatch, copies, singles, ranked_rows):
+    monkeypatch.setattr(sharding, "RANKED_ROWS", ranked_rows)
     texts = [f"{size} copies, text {k}" for size, groups in copies.items() for k in range(groups) for _ in range(size)] + [f"single {k}" for k in range(singles)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
     held, sizes = defaultdict(set), Counter()
