@@ -17,15 +17,17 @@ from ..sources import osm as O
 from ..sources import store
 
 
-def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """A Parquet folder, or a single Parquet file, as a stream with its stored schema.
 
     A file stream watches a folder; a single file is watched as its folder filtered to
-    the file's name."""
+    the file's name. At most ``max_files`` files or ``max_bytes`` bytes form one batch."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     if not store.is_folder(spark, path):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
