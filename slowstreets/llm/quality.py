@@ -36,9 +36,10 @@ def ngram_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     second = _KIND[data[np.minimum(starts + 1, ends - 1)]]
     shape = _KIND[data[starts]] | second << np.uint64(3) | mark << np.uint64(6)
     shape |= np.minimum(np.log2(ends - starts) * 2, 15).astype(np.uint64) << np.uint64(16)
-    for back in (1, 2, 3):
-        shape[back:] |= (words[back:] == words[:-back]).astype(np.uint64) << np.uint64(20 + back)
     owner = np.repeat(np.arange(len(counts)), counts)
+    for back in (1, 2, 3):
+        repeats = (words[back:] == words[:-back]) & (owner[back:] == owner[:-back])
+        shape[back:] |= repeats.astype(np.uint64) << np.uint64(20 + back)
     found = [owner * FEATURES + (words >> np.uint64(46)).astype(np.int64)]
     gram = np.zeros(len(shape), np.uint64)
     for n in (1, 2, 3):
