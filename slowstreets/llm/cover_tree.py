@@ -9,6 +9,7 @@ the worst k-th score so far in the query node. What remains meets in matrix prod
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 BLOCK_VECTORS = 1 << 15
 BLOCK_QUERIES = 1 << 13
 LEAF_VECTORS, LEAF_QUERIES, CHILDREN = 1024, 256, 8
-#: Larger components could make an inner product inexact.
-LARGEST = 1 << 20
+#: Products below this are exact in float64.
+EXACT = 1 << 53
+#: Larger components count as this; their products would not fit 64 bits anyway.
+LARGEST = 1 << 56
 
 
 @dataclass
@@ -59,10 +62,11 @@ def bound(a: Node, b: Node) -> float:
 def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """(rows of vectors, scores), the best k for each query; -1 where there are fewer.
 
-    Integers in float64 arrays. Equal scores go to the smaller id; a query's own id is left out.
-    `ids` are in ascending order."""
+    Whole numbers in float64 arrays, or Python integers in object arrays where products need more
+    bits. Equal scores go to the smaller id; a query's own id is left out. `ids` are in ascending
+    order."""
     found = np.full((len(queries), k), -1, np.int64)
-    scores = np.full((len(queries), k), -np.inf)
+    scores = np.full((len(queries), k), -np.inf, queries.dtype)
 
     def meet(q: Node, v: Node) -> None:
         fresh = queries[q.rows] @ vectors[v.rows].T
@@ -98,7 +102,8 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
             meet(q, v)
 
     if len(queries) and len(vectors):
-        visit(build(queries, np.arange(len(queries)), LEAF_QUERIES), build(vectors, np.arange(len(vectors)), LEAF_VECTORS))
+        index = lambda points, leaf: build(points.astype(np.float64), np.arange(len(points)), leaf)
+        visit(index(queries, LEAF_QUERIES), index(vectors, LEAF_VECTORS))
     return found, scores
 
 
@@ -107,9 +112,13 @@ def _search_blocks(group: pa.Table, k: int) -> pa.Table:
     asked = np.asarray(group.column("asked"), bool)
     values = np.array(group.column("vector").combine_chunks().flatten(), np.float64).reshape(len(group), -1)
     ids = group.column("vec_id").to_numpy()
+    largest = [np.abs(values[side]).max(initial=0) for side in (asked, ~asked)]
+    if largest[0] * largest[1] * values.shape[1] >= EXACT:
+        values = np.array([[int(x) for x in row] for row in values], object)
     found, scores = search(values[asked], ids[asked], values[~asked], ids[~asked], k)
     who, place = np.nonzero(found >= 0)
-    return pa.table({"query_id": ids[asked][who], "vec_id": ids[~asked][found[who, place]], "score": scores[who, place].astype(np.int64)})
+    score = pa.array([Decimal(int(s)) for s in scores[who, place]], pa.decimal128(38))
+    return pa.table({"query_id": ids[asked][who], "vec_id": ids[~asked][found[who, place]], "score": score})
 
 
 def highest_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
@@ -117,13 +126,15 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: i
 
     Takes `vec_id` (long) and `embedding`. Components x count as floor(scale * x). Returns
     query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id. Null ids, vectors
-    that are null or empty or hold a null, non-finite or huge component (LARGEST), take no part.
+    that are null or empty or hold a null or non-finite component, take no part. Scores beyond 64
+    bits rank by their true value and are returned as the nearest 64-bit number.
     Vectors of different length are never compared. Rows are searched in blocks: each block of
     queries meets each block of vectors in a task of its own."""
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    fits = F.forall("embedding", lambda x: F.coalesce((F.abs(x.cast("double")) * scale < LARGEST) & ~F.isnan(x), F.lit(False)))
-    usable = vectors.filter(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & fits).select(
-        F.col("vec_id").cast("long").alias("vec_id"), whole.cast("array<int>").alias("vector"), F.size("embedding").alias("width"), is_query.alias("is_query"))
+    edge = F.lit(float(LARGEST))
+    whole = F.transform("embedding", lambda x: F.floor(F.greatest(F.least(x.cast("double") * scale, edge), -edge)))
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    usable = vectors.filter(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite).select(
+        F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector"), F.size("embedding").alias("width"), is_query.alias("is_query"))
     n, n_queries = usable.agg(F.count("*"), F.count_if("is_query")).first()
     blocks, query_blocks = max(1, -(-n // BLOCK_VECTORS)), max(1, -(-n_queries // BLOCK_QUERIES))
     numbers = lambda m: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))
@@ -131,6 +142,7 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: i
     stored = usable.select("vec_id", "vector", "width", F.lit(False).alias("asked"), place(blocks).alias("block"), numbers(query_blocks).alias("query_block"))
     asked = usable.filter("is_query").select("vec_id", "vector", "width", F.lit(True).alias("asked"), numbers(blocks).alias("block"), place(query_blocks).alias("query_block"))
     best = stored.unionByName(asked).groupBy("width", "block", "query_block").applyInArrow(
-        lambda group: _search_blocks(group, k), "query_id long, vec_id long, score long")
+        lambda group: _search_blocks(group, k), "query_id long, vec_id long, score decimal(38,0)")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", F.greatest(F.least("score", F.lit(2**63 - 1)), F.lit(-(2**63 - 1))).cast("long").alias("score"))
