@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.store import checkpoint_root
-from . import (cover_tree, grammar, labelled, language_model, ngram_join, packing, phrase_index, quality, sharding,
-               token_counts, toxicity)
+from . import (conversation_trie, cover_tree, grammar, labelled, language_model, ngram_join, packing, phrase_index, quality,
+               sharding, text_register, token_counts, toxicity, whitening)
 
 END_ID = 2
 SEQUENCE_IDS = 1024
@@ -80,3 +80,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all texts with a language model of those outside the held-out fold."""
     kept_back = labelled.held_out(7, 2)
     return language_model.language_model_scores(documents(spark, folder), ~kept_back).select("doc_id", kept_back.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe every shared beginning of the conversations, and what storing it once saves."""
+    return conversation_trie.conversation_trie(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring all vectors to their 16 leading components, each with a variance of one."""
+    return whitening.whitened(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep one document of each group of equal texts, by a register that starts empty."""
+    state = f"{checkpoint_root(spark).rstrip('/')}/text_register/{uuid.uuid4().hex}"
+    return text_register.exact_copies(spark, f"{folder}/documents.parquet", state)
