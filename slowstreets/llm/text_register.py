@@ -7,8 +7,9 @@ stays and where that text lies (file and row), never the text itself. An equal d
 a hit: the whole bytes of all texts that share one are compared, and if a digest turns out to
 stand for different texts, these are told apart by their bytes.
 
-Only digests, ids and places are shuffled by the stream. The byte check shuffles each text once;
-copies within a task are combined before, so even a text that a third of all rows hold is light.
+Only digests, ids and places are shuffled by the stream. The byte check shuffles the texts that
+have copies; those within a task are combined before, so even a text that a third of all rows
+hold is light.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from ..streaming.layers import stream_table
 
 #: Text read in one batch of the stream. A stopped run repeats one batch at most.
 BATCH_BYTES = 1 << 40
+MARKS = 1 << 27
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -62,6 +64,18 @@ def register(spark: SparkSession, path: str, state: str, digest: Callable[[Colum
         return store.checkpoint(spark.read.format("statestore").load(state).select("key.*", "value.*").toDF(*held.columns), "register")
 
 
+def marked(texts: DataFrame, hits: DataFrame) -> DataFrame:
+    """The texts whose digest may be among `hits`: all that are, and few others.
+
+    Each digest of `hits` sets one of MARKS bits. The bits go to every task, at most 16 MB, so
+    that texts without a hit are not shuffled."""
+    bit = F.pmod(F.xxhash64("digest"), F.lit(MARKS)) + 1
+    bits = hits.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.join(F.broadcast(bits), F.bitmap_bucket_number(bit) == F.col("part")).filter(F.getbit(byte, (place % 8).cast("int")) == 1).drop("part", "bits")
+
+
 def exact_copies(spark: SparkSession, path: str, state: str, digest: Callable[[Column], Column] = sha256, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """One row per document of the Parquet table `path`: doc_id, keep_id (of the equal text with
     the largest doc_id), group_size, kept and text_sha256. Exactly one row of a group is kept,
@@ -70,11 +84,11 @@ def exact_copies(spark: SparkSession, path: str, state: str, digest: Callable[[C
     held = register(spark, path, state, digest, batch_bytes)
     texts = placed_texts(spark.read.parquet(path), digest)
     # Equal digests are hits; what they stand for is compared byte by byte.
-    different = texts.groupBy("digest", "text").agg(F.max(F.struct("doc_id", "place")).alias("keeper"), F.count("*").alias("group_size"))
-    told_apart = different.join(held.filter("group_size > 1").select("digest", F.col("group_size").alias("hits")), "digest")
-    mixed = store.checkpoint(told_apart.filter("group_size < hits").select("digest", "text", "keeper", "group_size"), "mixed")
+    hits = marked(texts, held.filter("group_size > 1")).groupBy("digest").agg(F.size(F.collect_set("text")).alias("n"))
+    mixed = store.checkpoint(hits.filter("n > 1").select("digest"), "mixed")
     columns = ["doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size", (F.col("place") == F.col("keeper.place")).alias("kept")]
     if mixed.isEmpty():
         return texts.drop("text").join(held, "digest").select(*columns, F.lower(F.hex("digest")).alias("text_sha256"))
-    alone = texts.join(mixed.select("digest").distinct(), "digest", "left_anti").join(held, "digest")
-    return alone.unionByName(texts.join(mixed, ["digest", "text"])).select(*columns, F.sha2("text", 256).alias("text_sha256"))
+    alone = texts.join(mixed, "digest", "left_anti").join(held, "digest")
+    apart = texts.join(mixed, "digest", "left_semi").groupBy("digest", "text").agg(F.max(F.struct("doc_id", "place")).alias("keeper"), F.count("*").alias("group_size"))
+    return alone.unionByName(texts.join(apart, ["digest", "text"])).select(*columns, F.sha2("text", 256).alias("text_sha256"))
