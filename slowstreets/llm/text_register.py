@@ -26,8 +26,11 @@ from ..streaming.layers import stream_table
 #: Text read in one batch of the stream. A stopped run repeats one batch at most.
 BATCH_BYTES = 1 << 40
 MARKS = 1 << 27
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Space set aside in advance adds up to megabytes for each partition of the state.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -44,12 +47,14 @@ def placed_texts(documents: DataFrame, digest: Callable[[Column], Column]) -> Da
 @contextmanager
 def _disk_backed(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep their state in RocksDB."""
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def register(spark: SparkSession, path: str, state: str, digest: Callable[[Column], Column] = sha256, batch_bytes: int = BATCH_BYTES) -> DataFrame:
