@@ -7,7 +7,8 @@ hash with probability about 2^-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,19 @@ _IS_WORD[list(SPACES)] = False
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+_kept: dict[tuple, Any] = {}
+
+
+def kept_by_worker(make: Callable[..., Any], *args: Any) -> Any:
+    """What `make(*args)` gives, kept by the worker process for its next tasks. Only the latest
+    is kept: processes outlive a job, and what its tasks remember would fill the memory of the next."""
+    key = (make, *args)
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make(*args)
+    return _kept[key]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 
+from .text import kept_by_worker
+
 #: Pieces whose ids a worker process keeps at most; later ones are encoded each time.
 KEPT_PIECES = 1 << 19
 
@@ -98,7 +99,6 @@ class Encoder:
         return self._whole(text)
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
-    """One encoder for each file and worker process."""
-    return Encoder(path)
+    """The worker process's encoder for a file."""
+    return kept_by_worker(Encoder, path)

@@ -7,13 +7,14 @@ how many windows gain how much decides, by thresholds calibrated on labelled tex
 Labels stand for whole documents, most of whose words are harmless. So the toxic text to
 train on is what sets toxic documents apart: words that are many times as common among toxic
 documents as among others, and have a run of bytes of which the same is true. Some ordinary
-documents may hold them too, as quotes or by a wrong label.
+documents may hold them too, as quotes or by a wrong label. Near copies of a document count
+once; else the words of a text that was copied often, and labelled with it, would look toxic.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 
 from .labelled import chance, fit_on_sample, held_out, logistic
 from .quality import scored
+from .text import kept_by_worker
 
 PER_CLASS = 4000
-DICTIONARY_BYTES = 1024
+#: Size of a dictionary. A smaller one is made of few words, as the rest would be filled by chance.
+DICTIONARY_BYTES, TABLE_BYTES = 1024, 200
 LEVEL = 3
 RUN_BYTES = 5
 #: A window is repeated, since zstandard stores very short input as it is.
@@ -65,14 +68,9 @@ class _Gains(dict):
         return gain
 
 
-@lru_cache(maxsize=2)
-def _gains(toxic: bytes, ordinary: bytes) -> _Gains:
-    return _Gains(toxic, ordinary)
-
-
 def features(texts: list[str | None], toxic: bytes, ordinary: bytes) -> np.ndarray:
     """Per text: for each of GAINS, how many windows gain that much, and their share; both as logarithms."""
-    gains, out = _gains(toxic, ordinary), np.zeros((len(texts), 2 * len(GAINS)))
+    gains, out = kept_by_worker(_Gains, toxic, ordinary), np.zeros((len(texts), 2 * len(GAINS)))
     for row, text in zip(out, texts):
         each = np.fromiter(map(gains.__getitem__, words_of(text or "")), np.int64)
         hits = np.array([(each >= g).sum() for g in GAINS])
@@ -99,18 +97,22 @@ def dictionary(held: Counter, most: int) -> bytes:
     windows = [f" {w} ".encode() for w, n in sorted(held.items()) for _ in range(min(n, most))]
     mixed = [windows[i] for i in order.permutation(len(windows))[: 1 << 18]]
     samples = [b"".join(mixed[i : i + 8]) for i in range(0, len(mixed), 8)]
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=LEVEL).as_bytes()
+    size = min(DICTIONARY_BYTES, max(256, TABLE_BYTES + sum(len(w.encode()) + 2 for w in held)))
+    return zstandard.train_dictionary(size, samples, level=LEVEL).as_bytes()
 
 
 def fit(texts: list[str], y: np.ndarray) -> ToxicityModel:
     """Train the dictionaries and calibrate. If a class has too little text for a dictionary,
     no text counts as toxic."""
     documents = (set(words_of(t)) - {""} for t in texts)  # one at a time, to save memory
-    held, common = (Counter(), Counter()), (Counter(), Counter())
+    held, common, n, seen = (Counter(), Counter()), (Counter(), Counter()), np.zeros(2), set()
     for words, label in zip(documents, y.tolist()):
-        held[label].update(words)
-        common[label].update(set().union(*map(runs, words)))
-    n = np.maximum(np.bincount(y, minlength=2), 1)
+        outline = tuple(min((crc32(w.encode(), seed) for w in words), default=0) for seed in (0, 1))
+        if outline not in seen:  # near copies mostly share both smallest hashes
+            seen.add(outline)
+            n[label] += 1
+            held[label].update(words)
+            common[label].update(set().union(*map(runs, words)))
     telling = {r for r, c in common[1].items() if c >= 5 and c * n[0] >= TELLING * (common[0][r] + 1) * n[1]}
     toxic = Counter({w: c for w, c in held[1].items() if c * n[0] >= TELLING * held[0][w] * n[1] and runs(w) & telling})
     try:
