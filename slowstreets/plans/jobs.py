@@ -11,7 +11,7 @@ import functools
 import hashlib
 import inspect
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import rules as R
@@ -336,22 +336,23 @@ def node_id_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_way_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Way positions that refer to a node absent from the current node set."""
-    ways, _ = O.load_ways(spark, _path(data_dir, "osm_ways"))
-    nodes, _ = O.load_nodes(spark, _path(data_dir, "osm_nodes"))
+    ways, _ = O.load_ways(spark, _path(data_dir, "osm_ways"), tags=False, state=["id"])
+    nodes, _ = O.load_nodes(spark, _path(data_dir, "osm_nodes"), tags=False, state=["id"])
     return O.missing_way_nodes(ways, nodes)
 
 
 def incomplete_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relation members that refer to an absent node, way or relation."""
-    rels, _ = O.load_relations(spark, _path(data_dir, "osm_relations"))
-    ways, _ = O.load_ways(spark, _path(data_dir, "osm_ways"))
-    nodes, _ = O.load_nodes(spark, _path(data_dir, "osm_nodes"))
+    only_ids = {"tags": False, "state": ["id"]}
+    rels, _ = O.load_relations(spark, _path(data_dir, "osm_relations"), **only_ids)
+    ways, _ = O.load_ways(spark, _path(data_dir, "osm_ways"), **only_ids)
+    nodes, _ = O.load_nodes(spark, _path(data_dir, "osm_nodes"), **only_ids)
     return O.incomplete_relations(rels, ways, nodes)
 
 
 def nodes_to_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current node projected to Web Mercator metres."""
-    nodes, _ = O.load_nodes(spark, _path(data_dir, "osm_nodes"))
+    nodes, _ = O.load_nodes(spark, _path(data_dir, "osm_nodes"), tags=False, state=["id"])
     x, y = P.lonlat_to_mercator(F.col("lon"), F.col("lat"))
     return nodes.select("id", x.alias("x"), y.alias("y"))
 
@@ -359,8 +360,8 @@ def nodes_to_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- layers built from elements
 
 def _current(spark: SparkSession, data_dir: str):
-    nodes, _ = O.load_nodes(spark, _path(data_dir, "osm_nodes"))
-    ways, _ = O.load_ways(spark, _path(data_dir, "osm_ways"))
+    nodes, _ = O.load_nodes(spark, _path(data_dir, "osm_nodes"), tags=False, state=["id"])
+    ways, _ = O.load_ways(spark, _path(data_dir, "osm_ways"), state=["id"])
     return nodes, ways
 
 
@@ -397,6 +398,15 @@ def route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.route_lines(rels, ways, nodes).select("osm_id", "route", "name", "n_parts", "length_m")
 
 
+def route_lines_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route relations as GeoJSON multi-lines in lon/lat, also written one per line of text."""
+    nodes, ways = _current(spark, data_dir)
+    rels, _ = O.load_relations(spark, _path(data_dir, "osm_relations"))
+    feats = store.checkpoint(L.geojson_features(B.route_lines(rels, ways, nodes), "osm_id", ["osm_id", "route", "name"], "MultiLineString"), "route-features")
+    L.write_features(feats, store.table_path(spark, "route_lines_geojson"))
+    return feats
+
+
 def multipolygon_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area features from multipolygon relations, their member ways stitched into rings
     with holes, with the metric area; published as a layer."""
@@ -501,26 +511,32 @@ def export_result_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_SHIFT_M = 1.0e7
 
 
-def eligible_roads_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documented analysis run separately for every analysis window, each on the
-    features whose boxes overlap the window (triggers just outside are ignored).
+def analysis_by_window(spark: SparkSession, data_dir: str) -> tuple[A.Analysis, dict[str, DataFrame]]:
+    """One analysis that treats every window on its own, and the layers it reads.
 
-    All windows run in one pass: each window's copy of a feature gets a composite fid and
-    its metric coordinates are shifted far apart per window, so copies in different windows
-    never meet in a spatial join while distances within a window are unchanged."""
+    Each window gets copies of the features whose boxes overlap it, under a ``fid`` of their
+    own (``source_fid`` is the stored one) and shifted far apart in metric x. So copies in
+    different windows never meet, while distances within a window are unchanged."""
     wf = window_features(spark, data_dir)
-    pts, lns, pls = _layers(spark, data_dir)
+    scoped = {}
+    for layer, rows in zip(L.LAYERS, _layers(spark, data_dir)):
+        copies = rows.withColumnRenamed("fid", "source_fid").join(
+            wf.filter(F.col("layer") == layer).select("window_id", F.col("fid").alias("source_fid")), "source_fid")
+        scoped[layer] = store.checkpoint(copies.withColumn("fid", F.monotonically_increasing_id()).withColumn(
+            "scope_dx", F.col("window_id").cast("double") * F.lit(WINDOW_SHIFT_M)), f"windows-{layer}")
+    return A.analyse(*scoped.values(), R.DOCUMENTED), scoped
 
-    def scoped(df, layer):
-        s = df.join(wf.filter(F.col("layer") == layer).select("window_id", "fid"), "fid")
-        return s.withColumn("fid", F.shiftleft(F.col("window_id").cast("long"), 40) + F.col("fid")).withColumn(
-            "scope_dx", F.col("window_id").cast("double") * F.lit(WINDOW_SHIFT_M)).drop("window_id")
 
-    res = A.analyse(scoped(pts, "point"), scoped(lns, "line"), scoped(pls, "polygon"), R.DOCUMENTED).result
-    res = res.withColumn("window_id", F.shiftright("fid", 40).cast("int")).withColumn(
-        "fid", F.col("fid").bitwiseAND(F.lit((1 << 40) - 1)))
-    res = res.withColumn("id", F.row_number().over(Window.partitionBy("window_id").orderBy("osm_id", "fid")).cast("long"))
-    return res.select("window_id", *A.RESULT_COLUMNS)
+def eligible_roads_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documented analysis run separately for every analysis window, each on the
+    features whose boxes overlap the window (triggers just outside are ignored).
+
+    Rows are numbered once over all windows; a window's ids start after those before it."""
+    run, scoped = analysis_by_window(spark, data_dir)
+    res = run.result.join(scoped["line"].select("fid", "window_id", "source_fid"), "fid").drop("fid", "id")
+    res = ID.assign_ids(res.withColumnRenamed("source_fid", "fid"), ["window_id", "osm_id", "fid"])
+    first = res.groupBy("window_id").agg((F.min("id") - 1).alias("before"))
+    return res.join(first, "window_id").withColumn("id", F.col("id") - F.col("before")).select("window_id", *A.RESULT_COLUMNS)
 
 
 def zone_components(spark: SparkSession, data_dir: str) -> DataFrame:

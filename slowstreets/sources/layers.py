@@ -8,6 +8,8 @@ filter skips unrelated files and row groups.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_layer(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
-    """A stored layer by its short name: point, line or polygon."""
-    return read_table(spark, data_dir, LAYERS[layer])
+def read_layer(spark: SparkSession, data_dir: str, layer: str, suffix: str = "") -> DataFrame:
+    """A stored layer by its short name: point, line or polygon. Earlier imports are kept
+    beside the current one under the same name with a suffix."""
+    return read_table(spark, data_dir, LAYERS[layer] + suffix)
+
+
+def read_layers(spark: SparkSession, data_dir: str, suffix: str = "") -> list[DataFrame]:
+    """The point, line and polygon layers."""
+    return [read_layer(spark, data_dir, layer, suffix) for layer in LAYERS]
 
 
 def mercator_box(df: DataFrame, geom: str = "way") -> DataFrame:
@@ -54,9 +62,41 @@ def cluster_layer(df: DataFrame, path: str, cell_m: float = 1000.0, files: int |
 def read_window(spark: SparkSession, path: str, xmin: float, ymin: float, xmax: float, ymax: float) -> DataFrame:
     """Rows of a clustered layer whose box overlaps a window; the range tests on plain
     columns reach the scan as pushed filters."""
-    return spark.read.parquet(path).filter(
-        (F.col("xmin") <= F.lit(xmax)) & (F.col("xmax") >= F.lit(xmin))
-        & (F.col("ymin") <= F.lit(ymax)) & (F.col("ymax") >= F.lit(ymin)))
+    return overlapping(spark.read.parquet(path), (xmin, ymin, xmax, ymax))
+
+
+def overlapping(df: DataFrame, box: tuple[float, float, float, float]) -> DataFrame:
+    """Rows whose box columns overlap ``box`` (xmin, ymin, xmax, ymax), touching included."""
+    xmin, ymin, xmax, ymax = map(F.lit, box)
+    return df.filter((F.col("xmin") <= xmax) & (F.col("xmax") >= xmin) & (F.col("ymin") <= ymax) & (F.col("ymax") >= ymin))
+
+
+TILE_M = 50_000.0
+
+
+def write_tiles(df: DataFrame, path: str, tile_m: float = TILE_M) -> None:
+    """Write a layer with box columns in one folder per map tile (tx, ty), so that a window
+    reads only the folders near it.
+
+    A feature lies in the tile of its lower left corner. Those longer than a tile go to a
+    folder of their own, with null as tx and ty. Dense tiles are written by several tasks."""
+    boxed = mercator_box(df)
+    fits = (F.col("xmax") - F.col("xmin") <= tile_m) & (F.col("ymax") - F.col("ymin") <= tile_m)
+    for c, low in (("tx", "xmin"), ("ty", "ymin")):
+        boxed = boxed.withColumn(c, F.when(fits, F.floor(F.col(low) / F.lit(tile_m)).cast("int")))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    boxed.repartitionByRange(n, "ty", "tx", "ymin", "xmin").sortWithinPartitions("ty", "tx", "ymin", "xmin").write.mode(
+        "overwrite").partitionBy("ty", "tx").parquet(path)
+
+
+def read_tiles(spark: SparkSession, path: str, box: tuple[float, float, float, float], tile_m: float = TILE_M) -> DataFrame:
+    """Rows of a tiled layer whose box overlaps ``box`` (xmin, ymin, xmax, ymax), touching
+    included. Tiles out of reach are pruned by their folder, the rest by Parquet statistics."""
+    near = F.col("ty").isNull()
+    within = lambda c, low, high: F.col(c).between(math.floor(low / tile_m) - 1, math.floor(high / tile_m))
+    near = near | (within("tx", box[0], box[2]) & within("ty", box[1], box[3]))
+    rows = overlapping(spark.read.parquet(path).filter(near), box)
+    return rows.drop("tx", "ty", "xmin", "ymin", "xmax", "ymax")
 
 
 def geojson_geometry(kind, parts: str) -> F.Column:

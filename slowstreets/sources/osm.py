@@ -3,7 +3,8 @@
 Extracts merged from several sources repeat rows and keep old versions. Each loader reads
 with the declared schema (and refuses a table that does not match it), keeps the newest
 version of every element, drops elements whose newest version is a deletion and sets
-aside rows that cannot be drawn, with the reason.
+aside rows that cannot be drawn, with the reason. Jobs that need less pass ``tags=False`` or
+fewer ``state`` columns; the others are then never read.
 """
 
 from __future__ import annotations
@@ -56,21 +57,22 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def current_state(elements: DataFrame, payload: list[str]) -> DataFrame:
-    """The newest version of every element, deletions included (visible = false).
+def current_state(elements: DataFrame, payload: list[str], state: list[str] = STATE_COLUMNS) -> DataFrame:
+    """The newest version of every element, deletions included (visible = false), with the
+    ``state`` and ``payload`` columns. Only these are read.
 
     max_by aggregates partially before the shuffle, so an element with many versions or a
     heavily repeated row is combined map-side instead of being shipped whole."""
-    cols = STATE_COLUMNS + ["visible"] + payload
+    cols = state + ["visible"] + payload
     newest = elements.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("version")).alias("r"))
     return newest.select("r.*")
 
 
-def _split(current: DataFrame, bad_reason, payload: list[str]):
+def _split(current: DataFrame, bad_reason, payload: list[str], state: list[str] = STATE_COLUMNS):
     live = current.filter(F.col("visible"))
     flagged = live.withColumn("reason", bad_reason)
-    good = flagged.filter(F.col("reason").isNull()).select(STATE_COLUMNS + payload)
-    quarantine = flagged.filter(F.col("reason").isNotNull()).select(STATE_COLUMNS + payload + ["reason"])
+    good = flagged.filter(F.col("reason").isNull()).select(state + payload)
+    quarantine = flagged.filter(F.col("reason").isNotNull()).select(state + payload + ["reason"])
     return good, quarantine
 
 
@@ -87,28 +89,28 @@ def split_live_nodes(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _split(current, node_problem(), ["lon", "lat", "tags"])
 
 
-def load_nodes(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def load_nodes(spark: SparkSession, path: str, *, tags: bool = True, state: list[str] = STATE_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Current visible nodes, and the quarantined ones whose coordinates are unusable."""
-    payload = ["lon", "lat", "tags"]
-    cur = current_state(read_declared(spark, path, NODE_SCHEMA), payload)
-    return _split(cur, node_problem(), payload)
+    payload = ["lon", "lat"] + ["tags"] * tags
+    cur = current_state(read_declared(spark, path, NODE_SCHEMA), payload, state)
+    return _split(cur, node_problem(), payload, state)
 
 
-def load_ways(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def load_ways(spark: SparkSession, path: str, *, tags: bool = True, state: list[str] = STATE_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Current visible ways, and the quarantined ones with fewer than two distinct nodes."""
-    payload = ["refs", "tags"]
-    cur = current_state(read_declared(spark, path, WAY_SCHEMA), payload)
+    payload = ["refs"] + ["tags"] * tags
+    cur = current_state(read_declared(spark, path, WAY_SCHEMA), payload, state)
     reason = F.when(F.size(F.array_distinct(F.coalesce("refs", F.array().cast("array<bigint>")))) < 2,
                     F.lit("fewer than two distinct nodes"))
-    return _split(cur, reason, payload)
+    return _split(cur, reason, payload, state)
 
 
-def load_relations(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def load_relations(spark: SparkSession, path: str, *, tags: bool = True, state: list[str] = STATE_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Current visible relations, and the quarantined ones without members."""
-    payload = ["members", "tags"]
-    cur = current_state(read_declared(spark, path, RELATION_SCHEMA), payload)
+    payload = ["members"] + ["tags"] * tags
+    cur = current_state(read_declared(spark, path, RELATION_SCHEMA), payload, state)
     reason = F.when(F.coalesce(F.size("members"), F.lit(0)) <= 0, F.lit("no members"))
-    return _split(cur, reason, payload)
+    return _split(cur, reason, payload, state)
 
 
 def node_id_violations(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import contextlib
 import contextvars
+import hashlib
 import tempfile
 import uuid
 
@@ -107,5 +108,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
+def version(spark: SparkSession, path: str) -> str:
+    """A text that changes when the files of a table do, from their names, sizes and times."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files, seen = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        seen.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()[:16]
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
