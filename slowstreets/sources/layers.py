@@ -12,6 +12,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.projection import parts_to_lonlat
 
@@ -89,13 +90,17 @@ def write_tiles(df: DataFrame, path: str, tile_m: float = TILE_M) -> None:
         "overwrite").partitionBy("ty", "tx").parquet(path)
 
 
-def read_tiles(spark: SparkSession, path: str, box: tuple[float, float, float, float], tile_m: float = TILE_M) -> DataFrame:
+def read_tiles(spark: SparkSession, path: str, schema: T.StructType, box: tuple[float, float, float, float],
+               tile_m: float = TILE_M) -> DataFrame:
     """Rows of a tiled layer whose box overlaps ``box`` (xmin, ymin, xmax, ymax), touching
-    included. Tiles out of reach are pruned by their folder, the rest by Parquet statistics."""
+    included. Tiles out of reach are pruned by their folder, the rest by Parquet statistics.
+    ``schema`` is that of the layer; without it Spark would open some file to find out."""
+    stored = T.StructType([*schema.fields, *[T.StructField(c, T.DoubleType()) for c in ("xmin", "ymin", "xmax", "ymax")],
+                           T.StructField("ty", T.IntegerType()), T.StructField("tx", T.IntegerType())])
     near = F.col("ty").isNull()
     within = lambda c, low, high: F.col(c).between(math.floor(low / tile_m) - 1, math.floor(high / tile_m))
     near = near | (within("tx", box[0], box[2]) & within("ty", box[1], box[3]))
-    rows = overlapping(spark.read.parquet(path).filter(near), box)
+    rows = overlapping(spark.read.schema(stored).parquet(path).filter(near), box)
     return rows.drop("tx", "ty", "xmin", "ymin", "xmax", "ymax")
 
 
