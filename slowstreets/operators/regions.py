@@ -21,16 +21,20 @@ quarter circle.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from . import intervals as I
 from ..sources import store
+from . import edges as E
+from . import intervals as I
 from .grid import box_join
+from .outlines import outline, signed_area
 
 SEG = ("x0", "y0", "x1", "y1")
 
@@ -246,50 +250,25 @@ def mask_stretches(redges: DataFrame, caps: DataFrame, closing: float, per_quart
     return I.sweep(add.unionByName(whole).unionByName(cut), ["road_fid", "part"], min_length=min_length)
 
 
-def buffer_outlines(triggers: DataFrame, lon0: float, per_quarter: int = 16) -> DataFrame:
-    """Each trigger's protection zone as a polygon in EPSG:25832 with its area.
-
-    The zone is drawn as the convex hull of circles (4 * per_quarter vertices each) around
-    the trigger's vertices, which is exact up to the polygonal circles for points, segments
-    and convex areas. Drawing is a per-row helper on Arrow batches; rows are spread over the
-    cluster like any other column computation."""
-    from . import edges as E
-
-    def _hull_of_circles(vertices, radius: float, n: int):
-        """Convex hull (counter-clockwise, closed) of n-gons of ``radius`` around vertices."""
-        ring = [(math.cos(2.0 * math.pi * i / n), math.sin(2.0 * math.pi * i / n)) for i in range(n)]
-        pts = sorted({(round(x + radius * c, 6), round(y + radius * s, 6)) for x, y in vertices for c, s in ring})
-        if len(pts) < 3:
-            return pts
-
-        def turn(o, a, b):
-            return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
-
-        def half(points):
-            out = []
-            for p in points:
-                while len(out) >= 2 and turn(out[-2], out[-1], p) <= 0:
-                    out.pop()
-                out.append(p)
-            return out
-
-        hull = half(pts)[:-1] + half(pts[::-1])[:-1]
-        return hull + hull[:1]
-
-    n = 4 * per_quarter
-
-    @pandas_udf("array<struct<x:double,y:double>>")
-    def draw(parts: pd.Series, radius: pd.Series) -> pd.Series:
-        out = []
-        for ps, r in zip(parts, radius):
-            vs = [(v["x"], v["y"]) for part in ps for v in part]
-            ring = _hull_of_circles(vs, float(r), n) if vs else []
-            out.append([{"x": float(a), "y": float(b)} for a, b in ring])
-        return pd.Series(out)
-
+def _draw_outline(batches: Iterator[pd.DataFrame], per_turn: int) -> Iterator[pd.DataFrame]:
+    """The zone of each feature and its area; rows without geometry get a zone without rings."""
+    for rows in batches:
+        zones, areas = [], []
+        for parts, radius, layer in zip(rows["g"], rows["radius_m"], rows["layer"]):
+            lines = [np.array([(v["x"], v["y"]) for v in p]) for p in parts]
+            rings = outline(lines, radius, layer == "polygon", per_turn) if lines else []
+            rings.sort(key=signed_area, reverse=True)
+            areas.append(sum(map(signed_area, rings)))
+            zones.append({"kind": "Polygon", "srid": 25832, "parts": [[{"x": x, "y": y} for x, y in ring.tolist()] for ring in rings]})
+        yield rows[["layer", "fid", "type"]].assign(zone=zones, area_m2=np.array(areas, float))
+
+
+def buffer_outlines(triggers: DataFrame, lon0: float | None, per_quarter: int = 16) -> DataFrame:
+    """Each trigger's protection zone as a polygon in EPSG:25832 with its area: outer rings
+    first, then gaps. Drawing is a per-row helper on Arrow batches. It takes milliseconds a
+    feature, far more than reading one, so rows are first dealt out evenly."""
+    tasks = int(triggers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     t = E.with_metric(triggers.select("layer", "fid", "type", "radius_m", "way"), lon0=lon0)
-    t = t.withColumn("ring", draw(F.col("g"), F.col("radius_m")))
-    zone = F.struct(F.lit("Polygon").alias("kind"), F.lit(25832).alias("srid"), F.array("ring").alias("parts"))
-    area = F.abs(F.expr("aggregate(sequence(0, greatest(size(ring) - 2, 0)), 0D, (a, i) -> a + "
-                        "ring[i].x * ring[least(i + 1, size(ring) - 1)].y - ring[least(i + 1, size(ring) - 1)].x * ring[i].y)")) / 2
-    return t.select("layer", "fid", "type", zone.alias("zone"), area.alias("area_m2"))
+    schema = ("layer string, fid long, type string, zone struct<kind:string,srid:int,parts:array<array<struct<x:double,y:double>>>>, "
+              "area_m2 double")
+    return t.select("layer", "fid", "type", "radius_m", "g").repartition(tasks, "layer", "fid").mapInPandas(partial(_draw_outline, per_turn=4 * per_quarter), schema)
