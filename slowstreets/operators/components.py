@@ -27,12 +27,12 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         via = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy(
             F.col("a").alias("node")).agg(F.min("nl").alias("nl"))
         step = labels.join(via, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", F.col("label"))).alias("label"))
+            "node", F.col("label").alias("before"), F.least("label", F.coalesce("nl", F.col("label"))).alias("label"))
         jump = step.alias("s").join(step.select(F.col("node").alias("ln"), F.col("label").alias("ll")),
                                     F.col("s.label") == F.col("ln"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce("ll", F.col("s.label"))).alias("label"))
-        new = store.checkpoint(jump, "labels")
-        changed = new.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
+            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce("ll", F.col("s.label"))).alias("label"),
+            F.col("s.before").alias("before"))
+        stored = store.checkpoint(jump, "labels")
+        labels = stored.select("node", "label")
+        if stored.filter(F.col("label") != F.col("before")).isEmpty():
             return labels.withColumnRenamed("label", "component")
