@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import components
 from ..sources.store import checkpoint
+from .marks import marked
 from .text import mix, slices, word_hashes
 
 #: Most n-grams and most sets that one trie holds.
@@ -163,9 +164,9 @@ def _dealt(members: DataFrame, name: str) -> DataFrame:
 def possible_partners(described: DataFrame) -> DataFrame:
     """(doc_id, block) of the documents that may have a similar one; such two share a block."""
     rare = described.select("doc_id", "slack", F.explode("first").alias("ngram"))
-    counts = rare.groupBy("ngram").agg(F.count("*").alias("holders")).filter("holders > 1")
+    counts = checkpoint(rare.groupBy("ngram").agg(F.count("*").alias("holders")).filter("holders > 1"), "shared-ngrams")
     # n-grams without a second holder fill the prefix first; what room is left goes to the rarest others
-    prefixes = rare.join(counts, "ngram").groupBy("doc_id").agg(
+    prefixes = marked(rare, counts, "ngram").join(counts, "ngram").groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("holders", "ngram"))).alias("shared"), F.max("slack").alias("slack"))
     prefixes = checkpoint(prefixes.filter(F.size("shared") > F.col("slack")).select(
         "doc_id", F.explode(F.expr("slice(shared, 1, size(shared) - slack)")).alias("s")).select("doc_id", "s.ngram"), "prefixes")

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from ..sources import store
 from ..streaming.layers import stream_table
+from .marks import marked
 
 #: Text read in one batch of the stream. A stopped run repeats one batch at most.
 BATCH_BYTES = 1 << 40
-MARKS = 1 << 27
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Space set aside in advance adds up to megabytes for each partition of the state.
@@ -69,18 +69,6 @@ def register(spark: SparkSession, path: str, state: str, digest: Callable[[Colum
         return store.checkpoint(spark.read.format("statestore").load(state).select("key.*", "value.*").toDF(*held.columns), "register")
 
 
-def marked(texts: DataFrame, hits: DataFrame) -> DataFrame:
-    """The texts whose digest may be among `hits`: all that are, and few others.
-
-    Each digest of `hits` sets one of MARKS bits. The bits go to every task, at most 16 MB, so
-    that texts without a hit are not shuffled."""
-    bit = F.pmod(F.xxhash64("digest"), F.lit(MARKS)) + 1
-    bits = hits.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    place = F.bitmap_bit_position(bit)
-    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return texts.join(F.broadcast(bits), F.bitmap_bucket_number(bit) == F.col("part")).filter(F.getbit(byte, (place % 8).cast("int")) == 1).drop("part", "bits")
-
-
 def exact_copies(spark: SparkSession, path: str, state: str, digest: Callable[[Column], Column] = sha256, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """One row per document of the Parquet table `path`: doc_id, keep_id (of the equal text with
     the largest doc_id), group_size, kept and text_sha256. Exactly one row of a group is kept,
@@ -89,7 +77,7 @@ def exact_copies(spark: SparkSession, path: str, state: str, digest: Callable[[C
     held = register(spark, path, state, digest, batch_bytes)
     texts = placed_texts(spark.read.parquet(path), digest)
     # Equal digests are hits; what they stand for is compared byte by byte.
-    hits = marked(texts, held.filter("group_size > 1")).groupBy("digest").agg(F.size(F.collect_set("text")).alias("n"))
+    hits = marked(texts, held.filter("group_size > 1"), "digest").groupBy("digest").agg(F.size(F.collect_set("text")).alias("n"))
     mixed = store.checkpoint(hits.filter("n > 1").select("digest"), "mixed")
     columns = ["doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size", (F.col("place") == F.col("keeper.place")).alias("kept")]
     if mixed.isEmpty():
