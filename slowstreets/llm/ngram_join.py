@@ -221,7 +221,7 @@ def similar_documents(docs: DataFrame, width: int = 5, share: tuple[int, int] =
     classes = checkpoint(described.filter("size > 0 and doc_id is not null").groupBy(*one).agg(F.min("doc_id").alias("first_id")), "classes")
     firsts = classes.select(F.col("first_id").alias("doc_id"))
     blocks = possible_partners(described.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    members = texts.join(blocks, "doc_id").mapInArrow(
+    members = marked(texts, blocks, "doc_id").join(blocks, "doc_id").mapInArrow(
         partial(_as_sets, width=width), "doc_id long, block long, size long, ngrams binary").dropDuplicates(["doc_id"])
     links = similarity_links(members, share)
     found = components(links.select(F.explode(F.array("a", "b")).alias("node")), links)
