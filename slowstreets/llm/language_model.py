@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,6 +158,21 @@ def _score(batches: Iterator[pa.RecordBatch], common: np.ndarray, table: np.ndar
                 ["row", "doc_id", "n_tokens", "known", "log_counts", "score", "others"])
 
 
+def _frequent_words(words: DataFrame) -> tuple[np.ndarray, pd.DataFrame]:
+    """The words with a class of their own, and the counts that every task gets, by word: those of
+    frequent words, and always those of words (and the end) that have a class of their own.
+
+    Counts are looked at in bands: the driver reads only bands of which all words fit into
+    LISTED_WORDS, however many partitions there are."""
+    first = words.filter(F.col("word") != int(END_KEY)).orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    band = F.floor(F.log2("n") * 64)
+    sizes = words.groupBy(band.alias("band")).agg(F.count("*").alias("words")).toPandas().sort_values("band", ascending=False)
+    fit = sizes["band"][sizes["words"].cumsum() <= LISTED_WORDS]
+    least = int(fit.min()) if len(fit) else 64 * 64  # more than any count
+    listed = words.filter((band >= least) | (F.col("word") == int(END_KEY))).toPandas()
+    return np.sort(first["word"].to_numpy(np.int64)), pd.concat([listed, first]).drop_duplicates("word").sort_values("word")
+
+
 def language_model_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     """Score every whole text with a model of the texts for which `is_training` holds.
 
@@ -168,10 +184,7 @@ def language_model_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     learnt = texts.filter("trains").select("text")
     words = checkpoint(learnt.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, distinct = (v or 0 for v in words.agg(F.sum("n"), F.count("*")).first())
-    top = words.orderBy(F.desc("n"), "word").limit(LISTED_WORDS).toPandas()
-    frequent = top[top["word"] != END_KEY]["word"].to_numpy(np.int64)[:COMMON]
-    common = np.sort(frequent)
-    top = top.sort_values("word")
+    common, top = _frequent_words(words)
     pairs = learnt.mapInArrow(partial(_count_pairs, common=common), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     table = in_one_task(pairs, _train_on)
     # Of each ending: counts of its words, one more for each, and one for all unseen words

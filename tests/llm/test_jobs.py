@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from slowstreets.llm import cover_tree, jobs, ngram_join, packing, phrase_index, quality, sharding, token_counts
+from slowstreets.llm import cover_tree, jobs, language_model, ngram_join, packing, phrase_index, quality, sharding, token_counts
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 LINE = "one two three four five six seven eight nine ten eleven twelve"
@@ -127,6 +127,17 @@ def test_language_model_beats_word_frequencies(spark, data_root):
     assert base < score < 0
 
 
+def test_scores_do_not_depend_on_which_counts_are_sent(spark, data_root, monkeypatch):
+    """Few or no listed words: the others are joined, with the same scores."""
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    scores = lambda: {r.doc_id: r for r in language_model.language_model_scores(docs, F.col("doc_id") % 7 != 2).collect()}
+    whole = scores()
+    for most in (0, 900):
+        monkeypatch.setattr(language_model, "LISTED_WORDS", most)
+        for i, r in scores().items():
+            assert r[:4] == whole[i][:4] and abs(r.base_score - whole[i].base_score) < 1e-6 and abs(r.score - whole[i].score) < 1e-6
+
+
 def test_pipeline_keeps_odd_rows_in_order(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).filter("n > 1024").isEmpty() and packed.count() > 50
