@@ -158,8 +158,8 @@ def read_ids(blocks: DataFrame) -> DataFrame:
     """Documents of a stored table: doc_id, start (ids of all documents before it), n_tokens,
     ids_crc32 and ids (little-endian unsigned 32-bit)."""
     shards = blocks.groupBy("shard").agg(F.sum(F.expr("aggregate(lengths, 0L, (a, b) -> a + b)")).alias("n"))
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # a row for each shard
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # a row for each task that wrote blocks
     shards = shards.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return (blocks.join(shards, "shard").withColumn("offset", F.col("before") + F.col("start"))
+    return (blocks.join(F.broadcast(shards), "shard").withColumn("offset", F.col("before") + F.col("start"))
             .select("offset", "doc_ids", "lengths", "first_rule", "rules", "spans", "symbols")
             .mapInArrow(_read_documents, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary"))
