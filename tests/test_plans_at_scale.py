@@ -3,10 +3,34 @@
 from pyspark.sql import functions as F
 
 from slowstreets import session
+from slowstreets.operators import regions as RG
 from slowstreets.operators.grid import box_join
 from slowstreets.sources import store
 
 
+def _caps(spark, n=60):
+    at = lambda k, m: (F.col("id") * k % m).cast("double")
+    pieces = spark.range(n).select(at(197, 1500).alias("sx0"), at(331, 1100).alias("sy0"), (at(197, 1500) + at(71, 90)).alias("sx1"), at(331, 1100).alias("sy1"))
+    return store.checkpoint(RG.capsules(pieces, 250.0), "caps")
+
+
+def test_rim_edges_are_those_that_leave_the_covered_cells(spark):
+    caps = _caps(spark)
+    for covered in (RG.covered_cells(caps), RG.covered_cells(caps.limit(0))):
+        want = RG.drop_covered(RG.outline_edges(caps, 12), ["cap_id", "j"], ("ax", "ay", "bx", "by"), covered)
+        found = RG.rim_edges(caps, 12, covered)
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.select(found.columns).collect()))
+        assert want.count() > 0
+
+
+def test_covered_outline_edges_are_dropped_before_any_shuffle(spark):
+    caps = _caps(spark)
+    covered = store.checkpoint(RG.covered_cells(caps), "covered")
+    plan = RG.rim_edges(caps, 12, covered)._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[: plan.index("exists(sequence(")]  # from the result down to the test of the edges
+    assert "Join" not in above and above.count("Aggregate") == 1
+
+
 def test_a_side_copied_to_many_cells_is_not_broadcast_on_a_guess(spark):
     session.tune(spark)
     rows = store.checkpoint(spark.range(50).select(*(F.col("id").cast("double").alias(c) for c in ("x0", "y0", "x1", "y1"))), "boxes")
