@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from slowstreets.llm import cover_tree, grammar, language_model, ngram_join, packing, quality, text, token_counts, tokens, toxicity
+from slowstreets.llm import cover_tree, grammar, language_model, marks, ngram_join, packing, quality, text, token_counts, tokens, toxicity
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = [None, "", " ", "a", "A b", "a  b", " a", "a ", "a\n\nb", "a \n b", "x\t y", "a\xa0b \x1cc", "it's don't", "<|endoftext|> x", "Été ÉTÉ été", "a 'll b", "5² x", "𝔘 n", "w " * 3000]
@@ -148,3 +148,21 @@ def test_toxic_words_may_occur_in_clean_texts():
     model = toxicity.fit([*quoting, *clean[20:300], *toxic[:300]], np.repeat([0, 1], 300))
     assert (model.score(pa.array(toxic[300:])) >= 0.5).mean() > 0.95
     assert (model.score(pa.array(clean[300:])) < 0.5).mean() > 0.95
+
+
+def test_rows_without_certain_keys(spark):
+    rows = spark.createDataFrame([(k, k % 7) for k in range(200)] + [(3, 3), (5, 5)], "k long, v long")
+    keys = spark.createDataFrame([(k,) for k in range(0, 200, 3)], "k long")
+    assert sorted(r.k for r in marks.without(rows, keys, "k").collect()) == sorted([k for k in range(200) if k % 3] + [5])
+
+
+def test_ngram_sets_are_stored_only_where_a_trie_is_too_small(spark, monkeypatch):
+    stored, keep = [], ngram_join.checkpoint
+    monkeypatch.setattr(ngram_join, "checkpoint", lambda rows, name: stored.append(name) or keep(rows, name))
+    # texts made up for this test: three near copies, one exact copy, one of its own
+    base = [f"w{i}" for i in range(60)]
+    texts = [base, [*base[:-1], "x"], ["y", *base[1:]], base, [f"v{i}" for i in range(40)]]
+    docs = spark.createDataFrame([(i + 1, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = ngram_join.similar_documents(docs, 3, (90, 100)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5}
+    assert "links" in stored and "members" not in stored
