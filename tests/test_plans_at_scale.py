@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from slowstreets import session
 from slowstreets.operators import regions as RG
-from slowstreets.operators.grid import box_join
+from slowstreets.operators.grid import box_join, segment_box
 from slowstreets.sources import store
 
 
@@ -39,6 +39,20 @@ def test_a_side_copied_to_many_cells_is_not_broadcast_on_a_guess(spark):
     assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_boxes_are_not_shuffled_beside_their_segments(spark):
+    at = lambda k: (F.col("id") * k % 97).cast("double")
+    rows = store.checkpoint(spark.range(80).select("id", at(13).alias("x0"), at(29).alias("y0"), at(41).alias("x1"), at(7).alias("y1")), "segments")
+    other = rows.select(*(F.col(c).alias("o" + c) for c in rows.columns))
+    pairs = box_join(rows, other, segment_box("x0", "y0", "x1", "y1"), segment_box("ox0", "oy0", "ox1", "oy1", 3.0), 20.0)
+    join = pairs._jdf.queryExecution().optimizedPlan()
+    while join.nodeName() != "Join":
+        join = join.children().apply(0)
+    assert [join.children().apply(i).output().size() for i in (0, 1)] == [7, 7]  # the segment, its id and its cell
+    sides = [(r.id, *(f(r.x0, r.x1) for f in (min, max)), *(f(r.y0, r.y1) for f in (min, max))) for r in rows.collect()]
+    want = [(a[0], b[0]) for a in sides for b in sides if a[1] <= b[2] + 3 and b[1] - 3 <= a[2] and a[3] <= b[4] + 3 and b[3] - 3 <= a[4]]
+    assert sorted((r.id, r.oid) for r in pairs.select("id", "oid").collect()) == sorted(want)
+
+
 def test_a_chosen_broadcast_limit_is_kept(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     own = spark.newSession()
