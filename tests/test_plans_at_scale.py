@@ -60,3 +60,20 @@ def test_a_chosen_broadcast_limit_is_kept(spark):
     session.tune(own)
     assert own.conf.get("spark.sql.autoBroadcastJoinThreshold") == "2m"
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
+
+
+def test_capsules_of_one_square_share_a_partition(spark):
+    at = lambda k, m: (F.col("id") * k % m).cast("double")
+    pieces = spark.range(400).select(at(197, 9000).alias("sx0"), at(331, 7000).alias("sy0"), (at(197, 9000) + 50).alias("sx1"), at(331, 7000).alias("sy1"))
+    squares = RG.capsules(pieces.union(pieces), 250.0).select(
+        F.floor(F.col("x0") / RG.SQUARE_M).alias("sx"), F.floor(F.col("y0") / RG.SQUARE_M).alias("sy"), F.spark_partition_id().alias("at"))
+    found = squares.groupBy("sx", "sy").agg(F.countDistinct("at").alias("parts"), F.count("*").alias("n")).collect()
+    assert len(found) > 5 and {r.parts for r in found} == {1} and sum(r.n for r in found) == 400
+
+
+def test_cover_is_looked_up_in_few_wide_blocks(spark):
+    caps = _caps(spark)
+    blocks = RG._covered_blocks(RG.covered_cells(caps))
+    assert blocks.count() <= 4
+    cells = {(r.cx * 64 + i, r.cy * 64 + k) for r in blocks.collect() for i in range(64) for k in range(64) if r.full[i] >> k & 1}
+    assert cells == {tuple(r) for r in RG.covered_cells(caps).collect()}
