@@ -1,10 +1,15 @@
 """Plans that must hold when tables outgrow one machine."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from slowstreets import rules as R
 from slowstreets import session
 from slowstreets.operators import regions as RG
 from slowstreets.operators.grid import box_join, segment_box
+from slowstreets.plans import analysis as A
+from slowstreets.plans import web
 from slowstreets.sources import store
 
 
@@ -77,3 +82,15 @@ def test_cover_is_looked_up_in_few_wide_blocks(spark):
     assert blocks.count() <= 4
     cells = {(r.cx * 64 + i, r.cy * 64 + k) for r in blocks.collect() for i in range(64) for k in range(64) if r.full[i] >> k & 1}
     assert cells == {tuple(r) for r in RG.covered_cells(caps).collect()}
+
+
+def test_segments_are_copied_to_few_cells_to_find_roads_of_their_name(spark):
+    wide, text = (lambda name: F.col("id").cast("double").alias(name)), (lambda name: F.col("id").cast("string").alias(name))
+    stretch = [F.col("id").alias("road_fid"), F.lit(0).alias("part"), wide("m_from"), wide("m_to")]
+    kept = store.checkpoint(spark.range(9).select(*stretch), "kept")
+    segments = store.checkpoint(spark.range(9).select(*stretch, text("type"), text("trigger_road_name")), "segments")
+    redges = store.checkpoint(spark.range(9).select(*stretch[:2], F.lit(0).alias("k"), *map(wide, ("x0", "y0", "x1", "y1", "m0", "len"))), "edges")
+    roads = store.checkpoint(spark.range(9).select(F.col("id").alias("fid"), text("name"), text("highway")), "roads")
+    plan = A._flags_documented(kept, segments, redges, roads, R.DOCUMENTED)._jdf.queryExecution().optimizedPlan().toString()
+    cells = {float(width) for width in re.findall(r"- 400\.0\) / ([\d.]+)\)", plan)}
+    assert cells and min(cells) >= 800  # a box reaches 400 m to each side
