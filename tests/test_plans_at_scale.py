@@ -94,3 +94,13 @@ def test_segments_are_copied_to_few_cells_to_find_roads_of_their_name(spark):
     plan = A._flags_documented(kept, segments, redges, roads, R.DOCUMENTED)._jdf.queryExecution().optimizedPlan().toString()
     cells = {float(width) for width in re.findall(r"- 400\.0\) / ([\d.]+)\)", plan)}
     assert cells and min(cells) >= 800  # a box reaches 400 m to each side
+
+
+def test_roads_are_not_sent_to_every_tile_on_a_guess(spark):
+    session.tune(spark)
+    line = F.array(F.array(*(F.struct((F.col("id") * k).cast("double").alias("x"), F.lit(float(k)).alias("y")) for k in (1, 900))))
+    roads = spark.range(20).select(F.col("id").alias("fid"), F.struct(line.alias("parts")).alias("geom"), F.col("id").alias("osm_id"),
+                                   *(F.lit(name).alias(name) for name in web.ATTRIBUTES[1:]))
+    tiles = web.result_tiles(store.checkpoint(roads, "roads"))
+    assert "BroadcastHashJoin" not in tiles._jdf.queryExecution().executedPlan().toString()
+    assert {r.fid for r in tiles.collect()} == set(range(20))
