@@ -135,6 +135,28 @@ def test_components_match_union_find(spark):
     assert {r.node: r.component for r in got} == want
 
 
+def test_components_merge_what_one_task_cannot_hold(spark, monkeypatch):
+    """Every round leaves at most half of the nodes, also in the order that is worst for labels passed
+    from node to node: a chain with its ids in order, and leaves around a large id."""
+    chain, star = [(i, i + 1) for i in range(1, 64)], [(i, 999) for i in range(100, 164)]
+    pairs = [(i, i + 1) for i in range(2000, 2064, 2)]
+    sizes, keep = [], C.store.checkpoint
+
+    def counted(df, name="stage"):
+        kept = keep(df, name)
+        if name == "links":
+            sizes.append(kept.count())
+        return kept
+    monkeypatch.setattr(C.store, "checkpoint", counted)
+    links = spark.createDataFrame([*chain, *star, *pairs, (7, 7), (64, 1), (1, 2)], "a long, b long")
+    nodes = spark.createDataFrame([(n,) for n in [*range(1, 65), *range(100, 164), 999, *range(2000, 2064), 5000]], "node long")
+    got = {r.node: r.component for r in C.components(nodes, links, task_links=0).collect()}
+    want = {n: 1 for n in range(1, 65)} | {n: 100 for n in [*range(100, 164), 999]} | {n: n - n % 2 for n in range(2000, 2064)} | {5000: 5000}
+    assert got == want
+    assert sizes == [160, 0]
+    assert {r.node: r.component for r in C.components(nodes, links).collect()} == want
+
+
 def test_assign_ids_dense_and_stable(spark):
     rows = [(k % 7, k) for k in range(500)]
     df = spark.createDataFrame(rows, "osm_id long, fid long")
