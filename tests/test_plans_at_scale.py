@@ -12,6 +12,8 @@ from slowstreets.plans import analysis as A
 from slowstreets.plans import web
 from slowstreets.sources import store
 
+from .scenes import layers, road, zebra
+
 
 def _caps(spark, n=60):
     at = lambda k, m: (F.col("id") * k % m).cast("double")
@@ -104,3 +106,18 @@ def test_roads_are_not_sent_to_every_tile_on_a_guess(spark):
     tiles = web.result_tiles(store.checkpoint(roads, "roads"))
     assert "BroadcastHashJoin" not in tiles._jdf.queryExecution().executedPlan().toString()
     assert {r.fid for r in tiles.collect()} == set(range(20))
+
+
+def test_the_result_is_planned_apart_from_its_flags_and_the_mask_from_its_rim(spark, monkeypatch):
+    """One plan for all of it takes more of the driver's memory than the data ever does."""
+    read, keep = {}, store.checkpoint
+
+    def noted(df, name="stage"):
+        read[name] = {re.sub(r"-[0-9a-f]{32}$", "", f.split("/")[-2]) for f in df.inputFiles()}
+        return keep(df, name)
+    monkeypatch.setattr(store, "checkpoint", noted)
+    scene = layers(spark, [road(1, [(0, 0), (2000, 0)])], [zebra(1, 500)])
+    result = A.analyse(*scene, R.DOCUMENTED.with_(utm_lon0=None)).result
+    assert [r.fid for r in result.collect()] == [1]
+    assert "segments" in read["flags"] and "flags" in read["numbered"] and "segments" not in read["numbered"]
+    assert "rim-edges" in read["boundary"] and "boundary" in read["mask-stretches"] and "rim-edges" not in read["mask-stretches"]
