@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slowstreets import session
 from slowstreets.llm import jobs, ngram_join, packing, phrase_index, quality, toxicity
 from slowstreets.sources.store import checkpoint, checkpoint_root
 
@@ -50,6 +51,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects, and give the others their row keys."""
+    session.tune_for_texts(spark)
     score = _score_name(docs)
     model = quality.train(docs, _labels(spark, folder))
     docs = docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
@@ -58,6 +60,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_toxic_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
+    session.tune_for_texts(spark)
     score = _score_name(docs)
     model = toxicity.train(docs, _labels(spark, folder))
     return quality.scored(docs, model, docs.columns, score).filter(F.col(score) < 0.5).drop(score)
@@ -66,6 +69,7 @@ def drop_toxic_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group that shares at least 80%
     of its five-word n-grams. One without an id is kept if no other of its group has one."""
+    session.tune_for_texts(spark)
     docs = _keyed(docs)
     groups = ngram_join.similar_documents(_compared(docs), width=5, share=(80, 100)).withColumnRenamed("doc_id", ROW_KEY)
     groups = checkpoint(groups.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY), "groups")
@@ -92,6 +96,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, packed into sequences of at most 1024."""
+    session.tune_for_texts(spark)
     pieces = packing.cut_documents(docs, jobs.tokenizer_file(), jobs.END_ID, jobs.SEQUENCE_IDS, keep_ids=True)
     return packing.pack(pieces, jobs.SEQUENCE_IDS)
 

@@ -91,6 +91,19 @@ def test_empty_tables(spark, odd):
     assert quality.quality_scores(odd, labels).count() == len(ROWS)
 
 
+def test_packing_keeps_token_ids_out_of_its_groups(spark):
+    """Sequences are the same with and without ids, also for rows with equal or null ids of documents."""
+    docs = spark.createDataFrame([(k % 40 or None, "w " * (k % 23)) for k in range(120)], "doc_id long, text string")
+    cut = lambda keep: packing.pack(packing.cut_documents(docs, jobs.tokenizer_file(), 2, 16, keep_ids=keep), 16)
+    packed, places = cut(True), lambda rows: sorted((r.sequence_id if r.length < 16 else -1, r.offset, r.length, r.ids_crc32) for r in rows)
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line for line in plan.splitlines() if "FlatMapGroupsInArrow" in line]
+    assert groups and not any(re.search(r"\bids#", line) for line in groups)
+    rows = packed.collect()
+    assert places(rows) == places(cut(False).collect())
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
+
+
 def test_vectors_that_take_no_part(spark):
     rows = [(0, [1.0, 2.0]), (1, [1.0, 1.0]), (2, None), (3, [None, 1.0]), (4, [float("nan"), 1.0]), (5, [float("inf"), 0.0]), (6, []), (7, [1.0]), (8, [1.0, 1.0])]
     got = cover_tree.highest_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0).collect()

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import pytest
 
 from slowstreets.llm import cover_tree, grammar, language_model, marks, ngram_join, packing, quality, text, token_counts, tokens, toxicity
@@ -64,6 +65,15 @@ def test_packing_is_gapless_and_tight():
     assert sequence.max() + 1 <= 1.005 * len(gaps)
 
 
+def test_token_ids_leave_in_small_batches():
+    """A batch of long texts is not held whole as token ids."""
+    batch = pa.record_batch({"doc_id": pa.array(range(6)), "text": pa.array([None, *["w " * 400_000] * 4, "w"])})
+    found = list(packing._cut(iter([batch]), TOKENIZER, 2, 1024, True))
+    assert len(found) > 2 and max(b.nbytes for b in found) < 4 << 20
+    totals = [sum(b.filter(pa.compute.equal(b.column("doc_id"), k)).column("length").to_numpy().sum() for b in found) for k in range(6)]
+    assert totals == [1, *[len(tokens.encoder(TOKENIZER)("w " * 400_000)) // 4 + 1] * 4, 2]
+
+
 @pytest.mark.parametrize("share", [(80, 100), (90, 100)])
 def test_trie_join_links_what_is_similar(share):
     draw = np.random.default_rng(share[0])
